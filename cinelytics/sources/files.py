@@ -32,8 +32,13 @@ CSV_READ_OPTIONS = {
     "nanValue": "NaN",
     "mode": "PERMISSIVE",
     "multiLine": "false",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
-CSV_WRITE_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "nanValue": "NaN"}
+# The writer trims spaces around values unless told not to; titles and tags
+# keep theirs.
+CSV_WRITE_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "nanValue": "NaN",
+                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_export_csv(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -21,6 +21,7 @@ from cinelytics.functions.genres import FLAG_COLUMNS, GENRE_VOCABULARY, genre_fl
 from cinelytics.functions.text import release_year
 from cinelytics.operators import sql_common as q
 from cinelytics.operators.cleaning import clean_ratings, genre_catalogue
+from cinelytics.session import checkpoint_root
 
 FEATURE_COLUMNS = ("f_year", "f_rating") + FLAG_COLUMNS
 KEY_COLUMNS = ("userId", "movieId", "rating")
@@ -81,6 +82,16 @@ def index_categorical(scaled: DataFrame, input_col: str = "scaled",
     return model.transform(vec).select(*KEY_COLUMNS, vector_to_array("_i").alias("indexed"))
 
 
+def checkpointed_assembly(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Assembled features, checkpointed to the shared checkpoint folder.
+
+    The scaler fit, the indexer fit and the final transform each read the
+    assembled rows; the checkpoint computes the de-duplication and join once.
+    """
+    checkpoint_root(ratings.sparkSession)
+    return assemble_features(rating_features(ratings, movies)).checkpoint(eager=True)
+
+
 def indexed_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """The whole feature pipeline: features, assemble, scale, index."""
-    return index_categorical(minmax_scale(assemble_features(rating_features(ratings, movies))))
+    return index_categorical(minmax_scale(checkpointed_assembly(ratings, movies)))

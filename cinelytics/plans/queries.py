@@ -220,11 +220,13 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.minmax_scale(assemble_features(spark, data_dir))
+    t = Tables(spark, data_dir)
+    return features.minmax_scale(features.checkpointed_assembly(t.ratings, t.movies))
 
 
 def index_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.index_categorical(minmax_scale(spark, data_dir))
+    t = Tables(spark, data_dir)
+    return features.indexed_features(t.ratings, t.movies)
 
 
 def _stored_indexed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -44,6 +44,23 @@ MOVIE_YEARS_SQL = q.with_(q.CATALOGUE, q.MOVIE_YEARS) + \
     "SELECT movieId, title, genres, year FROM movie_years"
 
 
+def title_years(movies: DataFrame) -> DataFrame:
+    """movieId, raw title, year for each catalogue movie."""
+    return catalogue(movies).select("movieId", "title", release_year("title").alias("year"))
+
+
+TITLE_YEARS_SQL = q.with_(q.CATALOGUE) + f"SELECT movieId, title, {q.YEAR} AS year FROM catalogue"
+
+
+def stripped_titles(movies: DataFrame) -> DataFrame:
+    """movieId, raw title, stripped title (cut before the first "(YYYY)")."""
+    return catalogue(movies).select("movieId", "title", title_before_year("title").alias("stripped_title"))
+
+
+STRIPPED_TITLES_SQL = q.with_(q.CATALOGUE) + \
+    f"SELECT movieId, title, {q.STRIPPED_TITLE} AS stripped_title FROM catalogue"
+
+
 def genre_list(movies: DataFrame) -> DataFrame:
     """Sorted distinct genre labels of the catalogue (binary order)."""
     return movie_genres(movies).select("genre").distinct().orderBy("genre")

@@ -41,3 +41,8 @@ MOVIE_YEARS = (
 
 def with_(*ctes: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n"
+
+
+CATALOGUE_SQL = with_(CATALOGUE) + "SELECT movieId, title, genres FROM catalogue"
+GENRE_CATALOGUE_SQL = with_(CATALOGUE, GENRE_CATALOGUE) + "SELECT movieId, title, genres FROM genre_catalogue"
+CLEAN_RATINGS_SQL = with_(CLEAN_RATINGS) + "SELECT userId, movieId, rating, timestamp FROM clean_ratings"

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelytics.operators import (activity, catalog, clustering, features, preferences, quality,
-                                  rankings, search, taste)
+from cinelytics.operators import (activity, catalog, cleaning, clustering, features, preferences,
+                                  quality, rankings, search, taste)
 from cinelytics.plans import jobs
 from cinelytics.session import run_dir
+from cinelytics.sources.files import write_json_lines
 from cinelytics.sources.tables import Tables
 from cinelytics.streaming import ratings as streams
 
@@ -24,6 +25,7 @@ SEARCH_YEAR = 1995
 SEARCH_GENRES = ("Comedy", "Sci-Fi")
 WATCHED_USERS = (1, 1000, 1001)
 NEIGHBOUR_USER = 1
+SUMMARY_DDL = "movieId bigint, title string, genres string, avg_rating double, nb_users bigint"
 
 
 # --- catalogue -------------------------------------------------------------
@@ -44,6 +46,31 @@ def genre_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.genre_multi_hot(Tables(spark, data_dir).movies)
 
 
+def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ratings: rating rows with no null field and no NaN rating."""
+    return cleaning.clean_ratings(Tables(spark, data_dir).ratings)
+
+
+def filter_genre_placeholders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue movies whose whole genre value is not a placeholder."""
+    return cleaning.genre_catalogue(Tables(spark, data_dir).movies)
+
+
+def explode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per catalogue movie and genre label (the genre rows of the catalogue)."""
+    return catalog.movie_genres(Tables(spark, data_dir).movies)
+
+
+def extract_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """movieId, raw title and the release year read from it."""
+    return catalog.title_years(Tables(spark, data_dir).movies)
+
+
+def strip_title_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """movieId, raw title and the title cut before its parenthesised year."""
+    return catalog.stripped_titles(Tables(spark, data_dir).movies)
+
+
 # --- activity --------------------------------------------------------------
 
 def watched_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,6 +290,13 @@ def cluster_rating_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- dashboard -------------------------------------------------------------
 
+def sink_result_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the movie summaries as JSON Lines and read them back."""
+    path = f"{run_dir(spark, 'summaries_json')}/movie_summaries"
+    write_json_lines(movie_summaries(spark, data_dir), path)
+    return spark.read.schema(SUMMARY_DDL).json(path)
+
+
 def export_dashboard_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.export_dashboard_results(Tables(spark, data_dir), run_dir(spark, "dashboard"))
 

@@ -73,13 +73,16 @@ def _silhouette_brute(x, labels):
 
 def test_silhouette_closed_form(spark):
     rng = np.random.default_rng(5)
-    x = np.vstack([rng.normal(0, 1, (30, 3)), rng.normal(4, 1, (25, 3)), rng.normal([0, 5, 0], 1, (1, 3))])
-    labels = np.array([0] * 30 + [1] * 25 + [2])
+    base = np.vstack([rng.normal(0, 1, (30, 3)), rng.normal(4, 1, (25, 3)), rng.normal([0, 5, 0], 1, (1, 3))])
+    x = np.vstack([base, base[:7], base[30:33], np.round(base[:4])])  # repeated rows, as in rating features
+    labels = np.array([0] * 30 + [1] * 25 + [2] + [0] * 7 + [1] * 3 + [0] * 4)
     df = spark.createDataFrame([(i, 0, 1.0, [float(v) for v in row], int(lab))
                                 for i, (row, lab) in enumerate(zip(x, labels))],
                                "userId bigint, movieId bigint, rating float, indexed array<double>, prediction int")
     got = clustering.silhouette_score(df).first().silhouette
-    assert got == pytest.approx(_silhouette_brute(x, labels), rel=1e-9)
+    assert got == pytest.approx(_silhouette_brute(x, labels), rel=1e-9, abs=1e-12)
+    alone = df.where("prediction = 2").count()
+    assert alone == 1
 
 
 def test_kmeans_recovers_planted_groups_and_assigns_nearest(spark):

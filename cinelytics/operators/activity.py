@@ -133,11 +133,29 @@ SELECT DISTINCT w.userId, y.title FROM watched w JOIN movie_years y ON w.movieId
 WHERE w.userId IN ({ids}) ORDER BY userId, title"""
 
 
+def rating_and_watcher_stats(ratings: DataFrame, tags: DataFrame) -> DataFrame:
+    """movieId, n_ratings, avg_rating, nb_users in one pass over ratings and tags.
+
+    Rows are reduced per (movieId, userId) to a rating count and sum (tags
+    contribute zero of each), then per movie: the distinct users are the
+    (movie, user) rows, and the mean is the summed ratings over the count,
+    which equals the mean of the rows since float sums are exact in double.
+    Movies that are only tagged have n_ratings = 0.
+    """
+    rated = clean_ratings(ratings).select(
+        "movieId", "userId", F.lit(1).alias("n"), F.col("rating").cast("double").alias("s"))
+    tagged = clean_tags(tags).select("movieId", "userId", F.lit(0).alias("n"), F.lit(0.0).alias("s"))
+    per_user = rated.unionByName(tagged).groupBy("movieId", "userId").agg(
+        F.sum("n").alias("n"), F.sum("s").alias("s"))
+    return (per_user.groupBy("movieId")
+            .agg(F.sum("n").alias("n_ratings"), F.sum("s").alias("s"), F.count(F.lit(1)).alias("nb_users"))
+            .select("movieId", "n_ratings", (F.col("s") / F.col("n_ratings")).alias("avg_rating"), "nb_users"))
+
+
 def movie_summaries(movies: DataFrame, ratings: DataFrame, tags: DataFrame) -> DataFrame:
     """Every catalogue movie with a clean rating, with avg_rating and nb_users."""
-    return (catalogue(movies)
-            .join(avg_rating_per_movie(ratings), "movieId")
-            .join(watchers_per_movie(ratings, tags), "movieId")
+    stats = rating_and_watcher_stats(ratings, tags).where(F.col("n_ratings") > 0)
+    return (catalogue(movies).join(stats, "movieId")
             .select("movieId", "title", "genres", "avg_rating", "nb_users"))
 
 

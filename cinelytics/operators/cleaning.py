@@ -14,9 +14,21 @@ from pyspark.sql import functions as F
 from cinelytics.functions.text import has_real_genres
 
 
+def no_null_field(df: DataFrame) -> F.Column:
+    """True when no column of the row is null.
+
+    Spelled as one IS NOT NULL per column (rather than `na.drop`) so that each
+    test reaches the Parquet reader as a pushed filter.
+    """
+    cond = F.lit(True)
+    for c in df.columns:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def catalogue(movies: DataFrame) -> DataFrame:
     """Movies rows with no null field."""
-    return movies.na.drop(how="any")
+    return movies.where(no_null_field(movies))
 
 
 def genre_catalogue(movies: DataFrame) -> DataFrame:
@@ -26,9 +38,9 @@ def genre_catalogue(movies: DataFrame) -> DataFrame:
 
 def clean_ratings(ratings: DataFrame) -> DataFrame:
     """Ratings rows with no null field and a rating that is not NaN."""
-    return ratings.na.drop(how="any").where(~F.isnan("rating"))
+    return ratings.where(no_null_field(ratings) & ~F.isnan("rating"))
 
 
 def clean_tags(tags: DataFrame) -> DataFrame:
     """Tags rows with no null field."""
-    return tags.na.drop(how="any")
+    return tags.where(no_null_field(tags))

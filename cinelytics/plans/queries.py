@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelytics.operators import (activity, catalog, cleaning, clustering, features, preferences,
-                                  quality, rankings, search, taste)
+                                  profiles, quality, rankings, search, taste)
 from cinelytics.plans import jobs
 from cinelytics.session import run_dir
 from cinelytics.sources.files import write_json_lines
@@ -112,6 +112,16 @@ def movie_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.movie_summaries(t.movies, t.ratings, t.tags)
 
 
+def user_activity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return profiles.user_activity_profiles(t.ratings, t.tags)
+
+
+def genre_rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return profiles.genre_rating_trends(t.ratings, t.movies)
+
+
 # --- rankings --------------------------------------------------------------
 
 def top_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,14 +14,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins with
-# runtime sizes (broadcast only what is measured to be small), coalesces small
-# shuffle partitions and splits skewed ones, which covers the hot movies and
-# the power rater without salting by hand.
+# runtime sizes (a side is broadcast only when measured below the broadcast
+# threshold; otherwise the join is sort-merge), coalesces small shuffle
+# partitions and splits skewed ones, which covers the hot movies and the power
+# rater. Shuffle partitions should be set high for the data (for ~100 TB, tens
+# of thousands) and left for adaptive execution to coalesce towards the
+# advisory size, so that every task's share fits in executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
 

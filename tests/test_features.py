@@ -122,3 +122,18 @@ def test_genre_flags_exact_labels(spark):
     assert (row.g_sci_fi, row.g_drama, row.g_imax, row.g_comedy) == (1.0, 1.0, 1.0, 0.0)
     assert row.f_year == 1999.0
     assert features.movie_features(movies.withColumn("title", F.lit("No year"))).count() == 0
+
+
+def test_clustering_job_labels_every_feature_row_reproducibly(spark, sf0001, scratch):
+    from cinelytics.plans import jobs
+
+    t = Tables(spark, sf0001)
+    first = jobs.cluster_rating_behaviour(t.ratings, t.movies, f"{scratch}/a", k=5, seed=1)
+    second = jobs.cluster_rating_behaviour(t.ratings, t.movies, f"{scratch}/b", k=5, seed=1)
+    keys = ["userId", "movieId", "rating"]
+    feats = features.rating_features(t.ratings, t.movies)
+    assert first.count() == feats.count() == first.select(*keys).distinct().count()
+    assert first.join(feats, keys, "left_anti").count() == 0
+    assert {r.prediction for r in first.select("prediction").distinct().collect()} <= set(range(5))
+    same = first.join(second.withColumnRenamed("prediction", "p2"), keys)
+    assert same.where("prediction <> p2").count() == 0

@@ -1,8 +1,13 @@
 """Run one query over a data folder and write its result.
 
     python -m cinelytics QUERY DATA_DIR OUT_DIR [--format parquet|json|csv]
+    python -m cinelytics ingest CSV_DIR DATA_DIR
     python -m cinelytics --list
 
+`ingest` reads movies.csv, ratings.csv, tags.csv and links.csv from CSV_DIR
+(files or folders of part files), drops incomplete rows and writes the Parquet
+tables every query reads into DATA_DIR, printing rows read and kept per table.
+
 The session gets the recommended settings (adaptive execution and skew
 handling); `spark.checkpoint.dir` must name a folder every executor can reach,
 for instance through `spark-submit --conf spark.checkpoint.dir=...`.
@@ -18,6 +23,7 @@ from pyspark.sql import SparkSession
 
 from cinelytics.plans import queries
 from cinelytics.session import RECOMMENDED_CONF
+from cinelytics.sources.files import EXPORT_TABLES, ingest_export_files
 
 
 def available() -> dict:
@@ -37,13 +43,18 @@ def main(argv: list[str] | None = None) -> int:
     if args.list:
         print("\n".join(sorted(found)))
         return 0
-    if not (args.query and args.data_dir and args.out_dir) or args.query not in found:
+    if not (args.query and args.data_dir and args.out_dir) or args.query not in set(found) | {"ingest"}:
         parser.print_usage(sys.stderr)
         return 2
     builder = SparkSession.builder.appName(f"cinelytics {args.query}")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    if args.query == "ingest":
+        paths = {t: f"{args.data_dir.rstrip('/')}/{t}.csv" for t in EXPORT_TABLES}
+        for row in ingest_export_files(spark, paths, args.out_dir).collect():
+            print(f"{row.table}: read {row.rows_read}, kept {row.rows_kept}")
+        return 0
     result = found[args.query](spark, args.data_dir)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":

@@ -66,20 +66,23 @@ def merge_rating_batches(spark: SparkSession, batches: list[DataFrame], log_path
     return log.current()
 
 
-def ratings_by_decade(ratings: DataFrame, first: int = 1980, last: int = 2030) -> list[DataFrame]:
-    """Split ratings into batches by decade of rating time (UTC), oldest first.
-
-    The first batch holds everything before `first`, the last everything from
-    `last` on. Rows arrive mostly in time order, so each batch's time-range
-    filter, pushed to the Parquet reader, skips most row groups of the others.
-    Rows without a time belong to no batch (they are incomplete).
-    """
+def decade_of_rating(first: int = 1980, last: int = 2030) -> F.Column:
+    """Batch id of a rating: its decade of rating time (UTC), times before
+    `first` in batch 0 and from `last` on in the last batch."""
     cuts = [calendar.timegm((y, 1, 1, 0, 0, 0)) for y in range(first, last + 1, 10)]
     ts = F.col("timestamp")
-    batches = [ratings.where(ts < cuts[0])]
-    batches += [ratings.where((ts >= lo) & (ts < hi)) for lo, hi in zip(cuts[:-1], cuts[1:])]
-    batches.append(ratings.where(ts >= cuts[-1]))
-    return batches
+    batch = F.lit(len(cuts))
+    for i, cut in reversed(list(enumerate(cuts))):
+        batch = F.when(ts < cut, F.lit(i)).otherwise(batch)
+    return batch
+
+
+def merge_rating_history(spark: SparkSession, ratings: DataFrame, log_path: str) -> DataFrame:
+    """Upsert a rating history into the current-ratings log as one batch per
+    decade of rating time, in a single job; return the current table."""
+    log = CurrentRatingsLog(spark, log_path)
+    log.merge_split(ratings, decade_of_rating())
+    return log.current()
 
 
 # Default parameters of the dashboard panels.

@@ -237,8 +237,7 @@ def orphan_movie_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_rating_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = Tables(spark, data_dir).ratings
-    return jobs.merge_rating_batches(spark, jobs.ratings_by_decade(ratings),
-                                     run_dir(spark, "current_ratings"))
+    return jobs.merge_rating_history(spark, ratings, run_dir(spark, "current_ratings"))
 
 
 def current_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,15 +316,15 @@ def export_dashboard_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_movie_rating_stats")
-    ratings = streams.event_stream(spark, data_dir, "ratings", "ratings.parquet")
+    ratings = streams.event_stream(spark, streams.table_stream_path(data_dir, "ratings"), "ratings")
     streams.movie_rating_stats_stream(ratings, f"{out}/stats", f"{out}/checkpoint")
     return streams.read_movie_rating_stats(spark, f"{out}/stats")
 
 
 def stream_watchers_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_watchers_per_movie")
-    ratings = streams.event_stream(spark, data_dir, "ratings", "ratings.parquet")
-    tags = streams.event_stream(spark, data_dir, "tags", "tags.parquet")
+    ratings = streams.event_stream(spark, streams.table_stream_path(data_dir, "ratings"), "ratings")
+    tags = streams.event_stream(spark, streams.table_stream_path(data_dir, "tags"), "tags")
     streams.watchers_per_movie_stream(ratings, tags, f"{out}/watchers", f"{out}/checkpoint")
     return streams.read_watchers_per_movie(spark, f"{out}/watchers")
 
@@ -333,21 +332,21 @@ def stream_watchers_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_user_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_user_genre_counts")
     t = Tables(spark, data_dir)
-    ratings = streams.event_stream(spark, data_dir, "ratings", "ratings.parquet")
-    tags = streams.event_stream(spark, data_dir, "tags", "tags.parquet")
+    ratings = streams.event_stream(spark, streams.table_stream_path(data_dir, "ratings"), "ratings")
+    tags = streams.event_stream(spark, streams.table_stream_path(data_dir, "tags"), "tags")
     streams.user_genre_counts_stream(ratings, tags, t.movies, f"{out}/counts", f"{out}/checkpoint")
     return streams.read_user_genre_counts(spark, f"{out}/counts")
 
 
 def stream_quarantine_invalid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_quarantine")
-    ratings = streams.event_stream(spark, data_dir, "ratings", "ratings.parquet")
+    ratings = streams.event_stream(spark, streams.table_stream_path(data_dir, "ratings"), "ratings")
     streams.quarantine_stream(ratings, f"{out}/cleaned", f"{out}/quarantine", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/quarantine")
 
 
 def stream_rating_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_rating_upserts")
-    ratings = streams.event_stream(spark, data_dir, "ratings", "ratings.parquet")
+    ratings = streams.event_stream(spark, streams.table_stream_path(data_dir, "ratings"), "ratings")
     streams.rating_upserts_stream(ratings, f"{out}/current", f"{out}/checkpoint")
     return jobs.CurrentRatingsLog(spark, f"{out}/current").current()

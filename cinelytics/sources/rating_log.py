@@ -16,7 +16,9 @@ compacted; the caller then starts a new log from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cinelytics.operators.cleaning import clean_ratings
 from cinelytics.operators.quality import current_ratings
 from cinelytics.sources.tables import typed
 
@@ -31,6 +33,20 @@ class CurrentRatingsLog:
         reduced = current_ratings(typed(batch, "ratings"))
         reduced.write.mode("append").parquet(f"{self.path}/batch={int(batch_id)}")
 
+    def merge_split(self, ratings: DataFrame, batch: F.Column) -> None:
+        """Upsert many batches in one job: `batch` gives each row's batch id.
+
+        The rows are reduced per (batch, userId, movieId) in one shuffle and
+        written under one folder per batch; the same as merging the batches one
+        at a time, with one scan of the input instead of one per batch.
+        """
+        rows = typed(ratings, "ratings").withColumn("batch", batch.cast("bigint"))
+        reduced = (clean_ratings(rows).where(F.col("batch").isNotNull())
+                   .groupBy("batch", "userId", "movieId")
+                   .agg(F.max(F.struct("timestamp", "rating")).alias("latest"))
+                   .select("batch", "userId", "movieId", "latest.rating", "latest.timestamp"))
+        reduced.write.mode("append").partitionBy("batch").parquet(self.path)
+
     def current(self) -> DataFrame:
         """userId, movieId, rating, timestamp: one row per key, latest value."""
         log = typed(self.spark.read.parquet(self.path), "ratings")

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the rating and tag event streams.
 
-Sources are folders of Parquet files read as file streams (new files are new
-events; `pattern` selects the files of one table). All jobs count late rows: no
+Sources are a table's Parquet files read as a file stream (new files are new
+events; `table_stream_path` names one table of a data folder). All jobs count late rows: no
 watermark drops anything, so the state of exact distinct counts holds every
 distinct (user, movie) pair, as an exact answer requires; use a RocksDB state
 store on a cluster. Every query has its own checkpoint folder, which records
@@ -32,15 +32,24 @@ from cinelytics.sources.rating_log import CurrentRatingsLog
 from cinelytics.sources.tables import ddl, typed
 
 
-def event_stream(spark: SparkSession, source_dir: str, table: str, pattern: str | None = None,
+def table_stream_path(data_dir: str, table: str) -> str:
+    """Stream path of `<data_dir>/<table>.parquet`, whether a file or a folder of parts.
+
+    A file stream needs a folder or a glob; a glob matching exactly the table's
+    name (the last letter as a one-character class) covers both layouts and
+    nothing else.
+    """
+    name = f"{table}.parquet"
+    return f"{data_dir.rstrip('/')}/{name[:-1]}[{name[-1]}]"
+
+
+def event_stream(spark: SparkSession, path: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of one table's Parquet files, with the table's fixed schema."""
     reader = spark.readStream.schema(ddl(table))
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return typed(reader.parquet(source_dir), table)
+    return typed(reader.parquet(path), table)
 
 
 def _run(writer, available_now: bool):

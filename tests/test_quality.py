@@ -37,8 +37,11 @@ def test_merge_any_split_and_replay(spark, odd, scratch):
     batches.append(batches[0])  # a replayed batch
     got = jobs.merge_rating_batches(spark, batches, f"{scratch}/log")
     assert_same_rows(got.collect(), expected)
-    by_decade = jobs.merge_rating_batches(spark, jobs.ratings_by_decade(ratings), f"{scratch}/log2")
+    by_decade = jobs.merge_rating_history(spark, ratings, f"{scratch}/log2")
     assert_same_rows(by_decade.collect(), expected)
+    log = CurrentRatingsLog(spark, f"{scratch}/log2")
+    log.merge_split(ratings, jobs.decade_of_rating())  # the whole history again
+    assert_same_rows(log.current().collect(), expected)
 
 
 def test_rating_log_snapshot(spark, scratch):

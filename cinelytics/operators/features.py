@@ -63,6 +63,28 @@ def assemble_features(features: DataFrame) -> DataFrame:
             .where(~F.exists("features", lambda x: x.isNull() | F.isnan(x))))
 
 
+_FEATURES = "WITH rf AS (" + RATING_FEATURES_SQL + ")"
+_AS_DOUBLE = [f"CAST({c} AS DOUBLE)" for c in FEATURE_COLUMNS]
+
+ASSEMBLE_FEATURES_SQL = _FEATURES + "\nSELECT userId, movieId, rating, [" + ", ".join(_AS_DOUBLE) + "] AS features FROM rf"
+
+_SCALED = [f"CASE WHEN hi{j} = lo{j} THEN 0.5 ELSE ({x} - lo{j}) / (hi{j} - lo{j}) END"
+           for j, x in enumerate(_AS_DOUBLE)]
+_RANGES = ", ".join(f"min({x}) AS lo{j}, max({x}) AS hi{j}" for j, x in enumerate(_AS_DOUBLE))
+
+MINMAX_SCALE_SQL = (_FEATURES + f", mm AS (SELECT {_RANGES} FROM rf)\n"
+                    "SELECT userId, movieId, rating, [" + ", ".join(_SCALED) + "] AS scaled FROM rf, mm")
+
+INDEX_CATEGORICAL_SQL = (
+    _FEATURES + f", mm AS (SELECT {_RANGES} FROM rf),\n"
+    "s AS (SELECT userId, movieId, rating, " + ", ".join(f"{x} AS s{j}" for j, x in enumerate(_SCALED))
+    + " FROM rf, mm),\n"
+    "d AS (SELECT " + ", ".join(f"count(DISTINCT s{j}) AS n{j}" for j in range(len(_SCALED))) + " FROM s)\n"
+    "SELECT userId, movieId, rating, [" + ", ".join(
+        f"CASE WHEN n{j} <= {MAX_CATEGORIES} THEN CAST(dense_rank() OVER (ORDER BY s{j}) - 1 AS DOUBLE) "
+        f"ELSE s{j} END" for j in range(len(_SCALED))) + "] AS indexed FROM s, d")
+
+
 def minmax_scale(assembled: DataFrame, input_col: str = "features") -> DataFrame:
     """userId, movieId, rating, scaled: each position rescaled to [0, 1] over all rows.
 

@@ -65,6 +65,24 @@ SELECT t.movieId, t.nb_users, c.title, c.genres FROM top t JOIN catalogue c ON t
 ORDER BY nb_users DESC, movieId"""
 
 
+def top_rated_from_stats(stats: DataFrame, movies: DataFrame, n: int = 10) -> DataFrame:
+    """`top_rated_movies` from precomputed per-movie statistics (see
+    `activity.rating_and_watcher_stats`), for jobs that reuse one pass."""
+    rated = stats.where(F.col("n_ratings") > 0).select("movieId", "avg_rating")
+    top = rated.orderBy(F.desc("avg_rating"), "movieId").limit(_check_n(n))
+    return (top.join(catalogue(movies), "movieId")
+            .select("movieId", "avg_rating", "title", "genres")
+            .orderBy(F.desc("avg_rating"), "movieId"))
+
+
+def top_watched_from_stats(stats: DataFrame, movies: DataFrame, n: int = 10) -> DataFrame:
+    """`top_watched_movies` from precomputed per-movie statistics."""
+    top = stats.select("movieId", "nb_users").orderBy(F.desc("nb_users"), "movieId").limit(_check_n(n))
+    return (top.join(catalogue(movies), "movieId")
+            .select("movieId", "nb_users", "title", "genres")
+            .orderBy(F.desc("nb_users"), "movieId"))
+
+
 def approx_watchers_per_movie(ratings: DataFrame, tags: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """Estimated distinct watchers per movie (movieId, nb_users_est DOUBLE).
 

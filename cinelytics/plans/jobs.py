@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from cinelytics.operators import activity, quality, rankings, recommend, search, taste
 from cinelytics.operators.clustering import DEFAULT_K, DEFAULT_SEED, assign_clusters, fit_kmeans
 from cinelytics.operators.features import indexed_features
+from cinelytics.functions.text import title_matches
+from cinelytics.session import checkpoint_root
 from cinelytics.sources.files import write_json_lines
 from cinelytics.sources.rating_log import CurrentRatingsLog
 from cinelytics.sources.tables import Tables
@@ -96,15 +98,23 @@ DASHBOARD_TOP_N = 10
 
 
 def dashboard_panels(t: Tables) -> dict[str, DataFrame]:
-    """The eight dashboard panels with their default parameters."""
+    """The eight dashboard panels with their default parameters.
+
+    The per-movie statistics (mean rating, distinct watchers) are computed in
+    one pass over ratings and tags and checkpointed; the id and title searches
+    and both rankings read that movie-sized table instead of scanning the
+    ratings again. The per-user panels filter the scans by user.
+    """
+    checkpoint_root(t.spark)
+    stats = activity.rating_and_watcher_stats(t.ratings, t.tags).checkpoint(eager=True)
     return {
         "genre_counts": activity.user_genre_counts(t.ratings, t.tags, t.movies, [DASHBOARD_USER]),
         "titles_watched": activity.titles_watched_by_users(t.ratings, t.tags, t.movies, DASHBOARD_USERS),
-        "by_id": search.search_by_id(t.movies, t.ratings, t.tags, DASHBOARD_MOVIE),
-        "by_title": search.search_by_title(t.movies, t.ratings, t.tags, DASHBOARD_KEYWORD),
+        "by_id": search.search_from_stats(t.movies, stats, F.col("movieId") == DASHBOARD_MOVIE),
+        "by_title": search.search_from_stats(t.movies, stats, title_matches("title", DASHBOARD_KEYWORD)),
         "by_year": search.search_by_year(t.movies, DASHBOARD_YEAR),
-        "top_rated": rankings.top_rated_movies(t.ratings, t.movies, DASHBOARD_TOP_N),
-        "top_watched": rankings.top_watched_movies(t.ratings, t.tags, t.movies, DASHBOARD_TOP_N),
+        "top_rated": rankings.top_rated_from_stats(stats, t.movies, DASHBOARD_TOP_N),
+        "top_watched": rankings.top_watched_from_stats(stats, t.movies, DASHBOARD_TOP_N),
         "by_genres": search.search_by_genres(t.movies, DASHBOARD_GENRES),
     }
 

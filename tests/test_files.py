@@ -99,12 +99,26 @@ def test_json_lines_keep_nulls_and_text(spark, scratch):
 
 
 def test_dashboard_export_counts_rows(spark, sf0001, scratch):
+    from cinelytics.operators import activity, rankings, search
+    from tests.oracle import assert_same_rows
+
     t = Tables(spark, sf0001)
     got = {r.panel: r.rows for r in jobs.export_dashboard_results(t, scratch).collect()}
+    standalone = {
+        "genre_counts": activity.user_genre_counts(t.ratings, t.tags, t.movies, [1]),
+        "titles_watched": activity.titles_watched_by_users(t.ratings, t.tags, t.movies, [1, 1000, 1001]),
+        "by_id": search.search_by_id(t.movies, t.ratings, t.tags, 1),
+        "by_title": search.search_by_title(t.movies, t.ratings, t.tags, "Lanturn"),
+        "by_year": search.search_by_year(t.movies, 1995),
+        "top_rated": rankings.top_rated_movies(t.ratings, t.movies, 10),
+        "top_watched": rankings.top_watched_movies(t.ratings, t.tags, t.movies, 10),
+        "by_genres": search.search_by_genres(t.movies, ["Comedy", "Sci-Fi"]),
+    }
     panels = jobs.dashboard_panels(t)
-    assert set(got) == set(panels)
-    for name, df in panels.items():
+    assert set(got) == set(panels) == set(standalone)
+    for name, df in standalone.items():
         assert got[name] == df.count()
+        assert_same_rows(panels[name].collect(), df.collect())
         assert spark.read.json(f"{scratch}/{name}").count() == got[name]
     again = {r.panel: r.rows for r in jobs.export_dashboard_results(t, scratch).collect()}
     assert again == got

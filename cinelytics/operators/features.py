@@ -21,7 +21,7 @@ from cinelytics.functions.genres import FLAG_COLUMNS, GENRE_VOCABULARY, genre_fl
 from cinelytics.functions.text import release_year
 from cinelytics.operators import sql_common as q
 from cinelytics.operators.cleaning import clean_ratings, genre_catalogue
-from cinelytics.session import checkpoint_root
+from cinelytics.session import stage_table
 
 FEATURE_COLUMNS = ("f_year", "f_rating") + FLAG_COLUMNS
 KEY_COLUMNS = ("userId", "movieId", "rating")
@@ -58,9 +58,11 @@ def assemble_features(features: DataFrame) -> DataFrame:
 
     Rows with a null or NaN feature are skipped.
     """
+    complete = F.lit(True)
+    for c in FEATURE_COLUMNS:
+        complete = complete & F.col(c).isNotNull() & ~F.isnan(c)
     arr = F.array(*[F.col(c).cast("double") for c in FEATURE_COLUMNS])
-    return (features.select(*KEY_COLUMNS, arr.alias("features"))
-            .where(~F.exists("features", lambda x: x.isNull() | F.isnan(x))))
+    return features.where(complete).select(*KEY_COLUMNS, arr.alias("features"))
 
 
 _FEATURES = "WITH rf AS (" + RATING_FEATURES_SQL + ")"
@@ -105,13 +107,12 @@ def index_categorical(scaled: DataFrame, input_col: str = "scaled",
 
 
 def checkpointed_assembly(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Assembled features, checkpointed to the shared checkpoint folder.
+    """Assembled features, written once to the shared checkpoint folder.
 
     The scaler fit, the indexer fit and the final transform each read the
     assembled rows; the checkpoint computes the de-duplication and join once.
     """
-    checkpoint_root(ratings.sparkSession)
-    return assemble_features(rating_features(ratings, movies)).checkpoint(eager=True)
+    return stage_table(assemble_features(rating_features(ratings, movies)), "assembled_features")
 
 
 def indexed_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ rater's candidates), these helpers give the same answer with bounded tasks:
 * `rank_within_groups` range-partitions the rows on (group, order), so a large
   group spans many tasks; it numbers rows inside each (partition, group) block
   and adds the number of rows of the same group in earlier partitions. The
-  range-partitioned rows are checkpointed first, so the partition each row sits
+  range-partitioned rows are written out first, so the partition each row sits
   in is fixed data, identical in both uses and after any task retry.
 * `top_n_per_group` keeps the n best rows per (group, salt) first, then per
   group; the second step sees at most salts x n rows per group.
@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelytics.session import checkpoint_root
+from cinelytics.session import stage_table
 
 # Salt buckets for two-level top-n.
 TOP_N_SALTS = 16
@@ -30,12 +30,10 @@ def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Seq
                        rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add `rank_col`: the exact 1-based row number of each row within its group."""
     spark = df.sparkSession
-    checkpoint_root(spark)
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = [F.col(g) for g in group_cols]
-    ranged = (df.repartitionByRange(p, *groups, *order_cols)
-              .withColumn("_part", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = stage_table(df.repartitionByRange(p, *groups, *order_cols)
+                         .withColumn("_part", F.spark_partition_id()), "ranked")
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", *group_cols).orderBy(*order_cols)))
     counts = ranged.groupBy("_part", *group_cols).agg(F.count(F.lit(1)).alias("_n"))

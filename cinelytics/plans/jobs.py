@@ -17,7 +17,7 @@ from cinelytics.operators import activity, quality, rankings, recommend, search,
 from cinelytics.operators.clustering import DEFAULT_K, DEFAULT_SEED, assign_clusters, fit_kmeans
 from cinelytics.operators.features import indexed_features
 from cinelytics.functions.text import title_matches
-from cinelytics.session import checkpoint_root
+from cinelytics.session import stage_table
 from cinelytics.sources.files import write_json_lines
 from cinelytics.sources.rating_log import CurrentRatingsLog
 from cinelytics.sources.tables import Tables
@@ -101,12 +101,11 @@ def dashboard_panels(t: Tables) -> dict[str, DataFrame]:
     """The eight dashboard panels with their default parameters.
 
     The per-movie statistics (mean rating, distinct watchers) are computed in
-    one pass over ratings and tags and checkpointed; the id and title searches
+    one pass over ratings and tags and written once; the id and title searches
     and both rankings read that movie-sized table instead of scanning the
     ratings again. The per-user panels filter the scans by user.
     """
-    checkpoint_root(t.spark)
-    stats = activity.rating_and_watcher_stats(t.ratings, t.tags).checkpoint(eager=True)
+    stats = stage_table(activity.rating_and_watcher_stats(t.ratings, t.tags), "movie_stats")
     return {
         "genre_counts": activity.user_genre_counts(t.ratings, t.tags, t.movies, [DASHBOARD_USER]),
         "titles_watched": activity.titles_watched_by_users(t.ratings, t.tags, t.movies, DASHBOARD_USERS),

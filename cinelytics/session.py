@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins with
 # runtime sizes (a side is broadcast only when measured below the broadcast
@@ -51,3 +51,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/cinelytics-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as Parquet into a fresh folder under the shared checkpoint
+    folder and return it read back.
+
+    This cuts the lineage like `DataFrame.checkpoint`, with one computation of
+    `df` (an eager checkpoint computes it once to count and again to save) and
+    a compressed columnar copy that later stages scan with pruning. A lost
+    executor re-reads the files instead of recomputing the plan.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -77,3 +77,22 @@ def test_results_survive_repartitioning(t):
     shuffled = sorted(tuple(r) for r in activity.movie_summaries(
         t.movies.repartition(3), t.ratings.repartition(7, "userId"), t.tags.repartition(2)).collect())
     assert base == shuffled
+
+
+TITLE_CHARS = st.sampled_from(list("ab (1)29:0––é夏 ,") + ["(1995)", "(2049)", "(0999)", "3000", "(19 95)"])
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.lists(TITLE_CHARS, max_size=12).map("".join), min_size=1, max_size=20))
+def test_title_parsing_matches_python_regex(spark, titles):
+    import re
+
+    from cinelytics.operators import catalog
+
+    movies = spark.createDataFrame([(i, t, "Drama") for i, t in enumerate(titles)], ddl("movies"))
+    got = {r.movieId: (r.year, r.title) for r in catalog.movie_years(movies).collect()}
+    for i, t in enumerate(titles):
+        m = re.search(r"[12][0-9]{3}", t)
+        want_year = int(m.group(0)) if m else None
+        want_title = re.split(r"\([12][0-9]{3}\)", t, maxsplit=1)[0]
+        assert got[i] == (want_year, want_title), t

@@ -9,6 +9,7 @@ job).
 from __future__ import annotations
 
 import calendar
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,10 +120,23 @@ def dashboard_panels(t: Tables) -> dict[str, DataFrame]:
 
 
 def export_dashboard_results(t: Tables, out_dir: str) -> DataFrame:
-    """Write each panel as a JSON Lines folder under `out_dir` (replacing that
-    panel's previous output); return panel, rows written."""
+    """Publish each panel as JSON Lines under `<out_dir>/<panel>/run=<id>/`.
+
+    Every export writes a new run folder whose id orders runs by time; the
+    current panel is the latest run (`read_dashboard_panel`), which replaces
+    the previous output for readers while nothing is deleted and no reader
+    ever sees a half-written panel. Returns panel, rows written.
+    """
+    run_id = f"{time.time_ns():020d}"
     written = []
     for panel, df in dashboard_panels(t).items():
-        rows = write_json_lines(df, f"{out_dir.rstrip('/')}/{panel}", overwrite=True)
+        rows = write_json_lines(df, f"{out_dir.rstrip('/')}/{panel}/run={run_id}")
         written.append((panel, rows))
     return t.spark.createDataFrame(written, "panel string, rows bigint")
+
+
+def read_dashboard_panel(spark: SparkSession, out_dir: str, panel: str) -> DataFrame:
+    """The latest published run of one panel (its JSON objects)."""
+    runs = spark.read.json(f"{out_dir.rstrip('/')}/{panel}")
+    latest = runs.agg(F.max("run").alias("run"))
+    return runs.join(latest, "run").drop("run")

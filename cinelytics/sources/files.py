@@ -96,12 +96,11 @@ def read_assignments_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**CSV_READ_OPTIONS).schema(ASSIGNMENT_DDL).csv(path)
 
 
-def write_json_lines(df: DataFrame, path: str, overwrite: bool = False) -> int:
-    """Write one JSON object per row (nulls kept as null); returns the rows written."""
+def write_json_lines(df: DataFrame, path: str) -> int:
+    """Write one JSON object per row (nulls kept as null) to a new folder; returns the rows written."""
     obs = Observation("json_lines")
     (df.observe(obs, F.count(F.lit(1)).alias("rows"))
-     .write.option("ignoreNullFields", "false")
-     .mode("overwrite" if overwrite else "errorifexists").json(path))
+     .write.option("ignoreNullFields", "false").mode("errorifexists").json(path))
     return int(obs.get["rows"])
 
 

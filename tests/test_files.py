@@ -119,7 +119,10 @@ def test_dashboard_export_counts_rows(spark, sf0001, scratch):
     for name, df in standalone.items():
         assert got[name] == df.count()
         assert_same_rows(panels[name].collect(), df.collect())
-        assert spark.read.json(f"{scratch}/{name}").count() == got[name]
+        assert jobs.read_dashboard_panel(spark, scratch, name).count() == got[name]
     again = {r.panel: r.rows for r in jobs.export_dashboard_results(t, scratch).collect()}
     assert again == got
-    assert spark.read.json(f"{scratch}/by_year").count() == got["by_year"]
+    for name in standalone:
+        assert jobs.read_dashboard_panel(spark, scratch, name).count() == got[name]
+    runs = spark.read.json(f"{scratch}/top_rated").select("run").distinct().count()
+    assert runs == 2

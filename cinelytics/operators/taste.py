@@ -8,7 +8,8 @@ Pairs are answered in one job. The rating side is first restricted to users
 named in some pair (a semi-join), reduced to one row per (user, movie), and
 each pair is probed from the user who rated fewer movies: the fan-out of a pair
 is min(m1, m2) rows, not the power rater's whole history. The probe joins on
-(user, movie), which spreads evenly.
+(user, movie), which spreads evenly. The reduced ratings are written once and
+read by the size count and both sides of the probe.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from cinelytics.functions.scoring import gap_points
 from cinelytics.functions.text import genre_labels
 from cinelytics.operators import sql_common as q
 from cinelytics.operators.cleaning import clean_ratings, genre_catalogue
+from cinelytics.session import stage_table
 
 
 def rated_once(ratings: DataFrame, movies: DataFrame, users: DataFrame | None = None) -> DataFrame:
@@ -40,7 +42,7 @@ def _common_ratings(pairs: DataFrame, ratings: DataFrame, movies: DataFrame) ->
     p = _requested_pairs(pairs)
     users = (p.select(F.col("user1").alias("userId"))
              .unionByName(p.select(F.col("user2").alias("userId"))).distinct())
-    um = rated_once(ratings, movies, users)
+    um = stage_table(rated_once(ratings, movies, users), "pair_user_ratings")
     sizes = um.groupBy("userId").agg(F.count(F.lit(1)).alias("m"))
     oriented = (p.join(sizes.withColumnRenamed("userId", "user1").withColumnRenamed("m", "m1"), "user1")
                 .join(sizes.withColumnRenamed("userId", "user2").withColumnRenamed("m", "m2"), "user2")
@@ -134,8 +136,8 @@ def taste_neighbours(ratings: DataFrame, movies: DataFrame, user_id: int, n: int
     if not isinstance(n, int) or n < 0:
         raise ValueError(f"n must be a non-negative integer, got {n!r}")
     u = int(user_id)
-    mine = rated_once(ratings.where(F.col("userId") == u), movies).select(
-        "movieId", F.col("rating").alias("r_self"))
+    mine = stage_table(rated_once(ratings.where(F.col("userId") == u), movies).select(
+        "movieId", F.col("rating").alias("r_self")), "own_ratings")
     others = rated_once(ratings.where(F.col("userId") != u)
                         .join(mine.select("movieId"), "movieId", "left_semi"), movies)
     scored = others.join(mine, "movieId").withColumn("points", gap_points("rating", "r_self"))

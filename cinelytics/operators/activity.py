@@ -140,7 +140,7 @@ def rating_and_watcher_stats(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     contribute zero of each), then per movie: the distinct users are the
     (movie, user) rows, and the mean is the summed ratings over the count,
     which equals the mean of the rows since float sums are exact in double.
-    Movies that are only tagged have n_ratings = 0.
+    Movies that are only tagged have n_ratings = 0 and a null avg_rating.
     """
     rated = clean_ratings(ratings).select(
         "movieId", "userId", F.lit(1).alias("n"), F.col("rating").cast("double").alias("s"))
@@ -149,7 +149,7 @@ def rating_and_watcher_stats(ratings: DataFrame, tags: DataFrame) -> DataFrame:
         F.sum("n").alias("n"), F.sum("s").alias("s"))
     return (per_user.groupBy("movieId")
             .agg(F.sum("n").alias("n_ratings"), F.sum("s").alias("s"), F.count(F.lit(1)).alias("nb_users"))
-            .select("movieId", "n_ratings", (F.col("s") / F.col("n_ratings")).alias("avg_rating"), "nb_users"))
+            .select("movieId", "n_ratings", F.try_divide("s", "n_ratings").alias("avg_rating"), "nb_users"))
 
 
 def movie_summaries(movies: DataFrame, ratings: DataFrame, tags: DataFrame) -> DataFrame:

@@ -32,8 +32,12 @@ def ddl(name: str) -> str:
 
 
 def typed(df: DataFrame, name: str) -> DataFrame:
-    """Select the table's columns by name with their fixed types."""
-    return df.select(*[F.col(c).cast(t).alias(c) for c, t in SCHEMAS[name]])
+    """Select the table's columns by name with their fixed types.
+
+    A value that does not convert becomes null (and the row then fails the
+    cleaning rules) instead of failing the job.
+    """
+    return df.select(*[F.col(c).try_cast(t).alias(c) for c, t in SCHEMAS[name]])
 
 
 def table_path(data_dir: str, name: str) -> str:

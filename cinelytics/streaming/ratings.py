@@ -88,7 +88,7 @@ def movie_rating_stats_stream(ratings: DataFrame, out_path: str, checkpoint: str
 def read_movie_rating_stats(spark: SparkSession, out_path: str) -> DataFrame:
     """movieId, n_ratings, avg_rating from the change table."""
     cur = latest_values(spark, out_path, ["movieId"])
-    return cur.select("movieId", "n_ratings", (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating"))
+    return cur.select("movieId", "n_ratings", F.try_divide("rating_sum", "n_ratings").alias("avg_rating"))
 
 
 def _watched_stream(ratings: DataFrame, tags: DataFrame) -> DataFrame:

@@ -179,3 +179,10 @@ def test_recommend_for_all_users_equals_one_user_queries(g, labels):
         assert [(m, float(c)) for m, c in mw] == [(m, s) for _, m, s in got_mw]
         assert [m for m, _ in tr] == [m for _, m, _ in got_tr]
         assert [a for _, a in tr] == pytest.approx([s for _, _, s in got_tr])
+
+
+def test_stats_of_a_tag_only_movie(g):
+    movies, ratings, tags, _ = g
+    stats = {r.movieId: r for r in activity.rating_and_watcher_stats(ratings, tags).collect()}
+    assert stats[8].n_ratings == 0 and stats[8].avg_rating is None and stats[8].nb_users == 1
+    assert stats[2].n_ratings == 2 and stats[2].avg_rating == 3.5 and stats[2].nb_users == 3

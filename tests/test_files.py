@@ -126,3 +126,17 @@ def test_dashboard_export_counts_rows(spark, sf0001, scratch):
         assert jobs.read_dashboard_panel(spark, scratch, name).count() == got[name]
     runs = spark.read.json(f"{scratch}/top_rated").select("run").distinct().count()
     assert runs == 2
+
+
+def test_dashboard_export_with_a_tag_only_movie(spark, scratch):
+    from cinelytics.plans import jobs
+    from tests.golden import golden
+
+    movies, ratings, tags, links = golden(spark)
+    for name, df in (("movies", movies), ("ratings", ratings), ("tags", tags), ("links", links)):
+        df.write.parquet(f"{scratch}/data/{name}.parquet")
+    t = Tables(spark, f"{scratch}/data")
+    got = {r.panel: r.rows for r in jobs.export_dashboard_results(t, f"{scratch}/out").collect()}
+    assert got["top_watched"] == 8 and got["by_id"] == 1  # movies 1 to 8; unknown 99 takes no row
+    top = jobs.read_dashboard_panel(spark, f"{scratch}/out", "top_watched").collect()
+    assert 8 in {r.movieId for r in top}

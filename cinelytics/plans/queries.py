@@ -31,18 +31,22 @@ SUMMARY_DDL = "movieId bigint, title string, genres string, avg_rating double, n
 # --- catalogue -------------------------------------------------------------
 
 def movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per catalogue movie and genre label."""
     return catalog.movie_genres(Tables(spark, data_dir).movies)
 
 
 def movie_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalogue movie with its release year and the title cut before it."""
     return catalog.movie_years(Tables(spark, data_dir).movies)
 
 
 def genre_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted distinct genre labels of the catalogue."""
     return catalog.genre_list(Tables(spark, data_dir).movies)
 
 
 def genre_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """0/1 flag per vocabulary genre for each catalogue movie with real genres."""
     return catalog.genre_multi_hot(Tables(spark, data_dir).movies)
 
 
@@ -74,50 +78,60 @@ def strip_title_year(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- activity --------------------------------------------------------------
 
 def watched_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (user, movie) pairs rated or tagged."""
     t = Tables(spark, data_dir)
     return activity.watched_pairs(t.ratings, t.tags)
 
 
 def genre_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean rating joined to each genre label of its movie."""
     t = Tables(spark, data_dir)
     return activity.genre_ratings(t.ratings, t.movies)
 
 
 def rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean rating with title, genre string and year of its movie."""
     t = Tables(spark, data_dir)
     return activity.rated_movies(t.ratings, t.movies)
 
 
 def avg_rating_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of every clean rating row per movie."""
     return activity.avg_rating_per_movie(Tables(spark, data_dir).ratings)
 
 
 def watchers_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct users who rated or tagged each movie."""
     t = Tables(spark, data_dir)
     return activity.watchers_per_movie(t.ratings, t.tags)
 
 
 def user_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and genre label, the number of watched movies."""
     t = Tables(spark, data_dir)
     return activity.user_genre_counts(t.ratings, t.tags, t.movies)
 
 
 def titles_watched_by_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct stripped titles watched by users 1, 1000 and 1001."""
     t = Tables(spark, data_dir)
     return activity.titles_watched_by_users(t.ratings, t.tags, t.movies, WATCHED_USERS)
 
 
 def movie_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rated catalogue movie with mean rating and distinct watchers."""
     t = Tables(spark, data_dir)
     return activity.movie_summaries(t.movies, t.ratings, t.tags)
 
 
 def user_activity_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, rating and tagging activity."""
     t = Tables(spark, data_dir)
     return profiles.user_activity_profiles(t.ratings, t.tags)
 
 
 def genre_rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genre label and rating year, number of ratings and mean rating."""
     t = Tables(spark, data_dir)
     return profiles.genre_rating_trends(t.ratings, t.movies)
 
@@ -125,21 +139,25 @@ def genre_rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- rankings --------------------------------------------------------------
 
 def top_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 highest mean ratings (limit before the catalogue join)."""
     t = Tables(spark, data_dir)
     return rankings.top_rated_movies(t.ratings, t.movies, TOP_N)
 
 
 def top_watched_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 highest distinct-watcher counts (limit before the catalogue join)."""
     t = Tables(spark, data_dir)
     return rankings.top_watched_movies(t.ratings, t.tags, t.movies, TOP_N)
 
 
 def approx_watchers_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct watchers per movie (HyperLogLog++)."""
     t = Tables(spark, data_dir)
     return rankings.approx_watchers_per_movie(t.ratings, t.tags)
 
 
 def approx_top_watched_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 catalogue movies with the highest estimated watcher counts."""
     t = Tables(spark, data_dir)
     return rankings.approx_top_watched_movies(t.ratings, t.tags, t.movies, TOP_N)
 
@@ -147,50 +165,60 @@ def approx_top_watched_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- search ----------------------------------------------------------------
 
 def search_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie 1 with its mean rating and distinct watchers."""
     t = Tables(spark, data_dir)
     return search.search_by_id(t.movies, t.ratings, t.tags, SEARCH_MOVIE)
 
 
 def search_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated movies whose title contains 'Lanturn' or has a word within two edits of it."""
     t = Tables(spark, data_dir)
     return search.search_by_title(t.movies, t.ratings, t.tags, SEARCH_KEYWORD)
 
 
 def fuzzy_word_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue movies with a title word within two edits of 'Lanturn'."""
     return search.fuzzy_word_match(Tables(spark, data_dir).movies, SEARCH_KEYWORD)
 
 
 def batch_title_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged title search answered at once."""
     t = Tables(spark, data_dir)
     return search.batch_title_search(t.title_searches, t.movies, t.ratings, t.tags)
 
 
 def search_by_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue movies in Comedy or Sci-Fi, one row per matching label, by title."""
     return search.search_by_genres(Tables(spark, data_dir).movies, SEARCH_GENRES)
 
 
 def search_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue movies of 1995 with their stripped titles, by title."""
     return search.search_by_year(Tables(spark, data_dir).movies, SEARCH_YEAR)
 
 
 # --- preferences -----------------------------------------------------------
 
 def user_genre_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre preference score of every user and genre (factor 0.25)."""
     t = Tables(spark, data_dir)
     return preferences.user_genre_scores(t.ratings, t.movies, FACTOR)
 
 
 def group_genre_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre preference score over each watch group's pooled ratings."""
     t = Tables(spark, data_dir)
     return preferences.group_genre_scores(t.watch_groups, t.ratings, t.movies, FACTOR)
 
 
 def favourite_genre_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's best-scoring genre."""
     t = Tables(spark, data_dir)
     return preferences.favourite_genre_per_user(t.ratings, t.movies, FACTOR)
 
 
 def favourite_genre_for_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each watch group's best-scoring genre."""
     t = Tables(spark, data_dir)
     return preferences.favourite_genre_for_groups(t.watch_groups, t.ratings, t.movies, FACTOR)
 
@@ -198,26 +226,31 @@ def favourite_genre_for_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- taste -----------------------------------------------------------------
 
 def common_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies both users of each requested pair rated, with both ratings."""
     t = Tables(spark, data_dir)
     return taste.common_movies(t.user_pairs, t.ratings, t.movies)
 
 
 def common_movie_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of common movies of each requested pair (0 when none)."""
     t = Tables(spark, data_dir)
     return taste.common_movie_count(t.user_pairs, t.ratings, t.movies)
 
 
 def taste_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Similarity score (0 to 10) of each requested pair; null without common movies."""
     t = Tables(spark, data_dir)
     return taste.taste_similarity(t.user_pairs, t.ratings, t.movies)
 
 
 def taste_report_for_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Common-movie count and similarity of every requested pair, stored as a table."""
     t = Tables(spark, data_dir)
     return jobs.store_taste_report(t.user_pairs, t.ratings, t.movies, run_dir(spark, "taste_report"))
 
 
 def taste_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 users whose taste is closest to user 1."""
     t = Tables(spark, data_dir)
     return taste.taste_neighbours(t.ratings, t.movies, NEIGHBOUR_USER, TOP_N)
 
@@ -225,42 +258,50 @@ def taste_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- data quality and current ratings --------------------------------------
 
 def quarantine_invalid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store valid ratings and the rejected rows with their reason; return the rejects."""
     out = run_dir(spark, "quarantine")
     return jobs.split_quarantine(Tables(spark, data_dir).ratings, f"{out}/cleaned_ratings",
                                  f"{out}/rating_quarantine")
 
 
 def orphan_movie_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating, tag and link rows pointing at unknown movies, per source and movie."""
     t = Tables(spark, data_dir)
     return quality.orphan_movie_references(t.movies, t.ratings, t.tags, t.links)
 
 
 def merge_rating_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the rating history by decade into the current-ratings log; return the current table."""
     ratings = Tables(spark, data_dir).ratings
     return jobs.merge_rating_history(spark, ratings, run_dir(spark, "current_ratings"))
 
 
 def current_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie, count and mean of each user's current rating."""
     return quality.current_rating_stats(Tables(spark, data_dir).ratings)
 
 
 # --- features and clustering -----------------------------------------------
 
 def rating_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year, rating and 19 genre flags per distinct (user, movie, rating)."""
     t = Tables(spark, data_dir)
     return features.rating_features(t.ratings, t.movies)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 21 features of each rating row as one ordered array."""
     return features.assemble_features(rating_features(spark, data_dir))
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The assembled features scaled to [0, 1] per position."""
     t = Tables(spark, data_dir)
     return features.minmax_scale(features.checkpointed_assembly(t.ratings, t.movies))
 
 
 def index_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled features with category indexes for positions of at most 19 values."""
     t = Tables(spark, data_dir)
     return features.indexed_features(t.ratings, t.movies)
 
@@ -273,26 +314,31 @@ def _stored_indexed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster sizes of a seeded k-means fit (k 11) to the indexed features."""
     indexed = _stored_indexed(spark, data_dir, "kmeans_fit")
     model = clustering.fit_kmeans(indexed)
     return clustering.cluster_sizes(model, indexed)
 
 
 def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 11 fitted centres, one row per cluster and feature."""
     model = clustering.fit_kmeans(_stored_indexed(spark, data_dir, "cluster_centers"))
     return clustering.cluster_centers(spark, model)
 
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each indexed feature row labelled with its nearest fitted centre."""
     indexed = _stored_indexed(spark, data_dir, "assign_clusters")
     return clustering.assign_clusters(clustering.fit_kmeans(indexed), indexed)
 
 
 def silhouette_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silhouette of a seeded fit for every k from 2 to 19."""
     return clustering.silhouette_k_sweep(_stored_indexed(spark, data_dir, "silhouette_k_sweep"))
 
 
 def cluster_rating_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole clustering job; stores every rating row's cluster."""
     t = Tables(spark, data_dir)
     return jobs.cluster_rating_behaviour(t.ratings, t.movies, run_dir(spark, "cluster_rating_behaviour"))
 
@@ -307,6 +353,7 @@ def sink_result_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_dashboard_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the eight dashboard panels as JSON Lines; return rows per panel."""
     return jobs.export_dashboard_results(Tables(spark, data_dir), run_dir(spark, "dashboard"))
 
 
@@ -315,6 +362,7 @@ def export_dashboard_results(spark: SparkSession, data_dir: str) -> DataFrame:
 # run until the available input is processed, and return the maintained table.
 
 def stream_movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain per-movie rating count and mean from the rating stream."""
     out = run_dir(spark, "stream_movie_rating_stats")
     ratings = streams.event_stream(spark, streams.table_stream_path(data_dir, "ratings"), "ratings")
     streams.movie_rating_stats_stream(ratings, f"{out}/stats", f"{out}/checkpoint")
@@ -322,6 +370,7 @@ def stream_movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_watchers_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain per-movie distinct watchers from the rating and tag streams."""
     out = run_dir(spark, "stream_watchers_per_movie")
     ratings = streams.event_stream(spark, streams.table_stream_path(data_dir, "ratings"), "ratings")
     tags = streams.event_stream(spark, streams.table_stream_path(data_dir, "tags"), "tags")
@@ -330,6 +379,7 @@ def stream_watchers_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_user_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain per-user genre counts from the rating and tag streams."""
     out = run_dir(spark, "stream_user_genre_counts")
     t = Tables(spark, data_dir)
     ratings = streams.event_stream(spark, streams.table_stream_path(data_dir, "ratings"), "ratings")
@@ -339,6 +389,7 @@ def stream_user_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quarantine_invalid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route streaming ratings to the cleaned table or quarantine; return the quarantine."""
     out = run_dir(spark, "stream_quarantine")
     ratings = streams.event_stream(spark, streams.table_stream_path(data_dir, "ratings"), "ratings")
     streams.quarantine_stream(ratings, f"{out}/cleaned", f"{out}/quarantine", f"{out}/checkpoint")
@@ -346,6 +397,7 @@ def stream_quarantine_invalid_ratings(spark: SparkSession, data_dir: str) -> Dat
 
 
 def stream_rating_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert streaming ratings into the current-ratings log; return the current table."""
     out = run_dir(spark, "stream_rating_upserts")
     ratings = streams.event_stream(spark, streams.table_stream_path(data_dir, "ratings"), "ratings")
     streams.rating_upserts_stream(ratings, f"{out}/current", f"{out}/checkpoint")

@@ -52,12 +52,33 @@ def store_taste_report(pairs: DataFrame, ratings: DataFrame, movies: DataFrame,
     return ratings.sparkSession.read.parquet(out_path)
 
 
-def split_quarantine(ratings: DataFrame, cleaned_path: str, quarantine_path: str) -> DataFrame:
-    """Write valid rows to `cleaned_path`, rejected rows with a reason to
-    `quarantine_path`; return the stored quarantine."""
-    quality.valid_ratings(ratings).write.mode("errorifexists").parquet(cleaned_path)
-    quality.quarantine_invalid_ratings(ratings).write.mode("errorifexists").parquet(quarantine_path)
-    return ratings.sparkSession.read.parquet(quarantine_path)
+VALID_OUTCOME = "valid"
+
+
+def split_quarantine(ratings: DataFrame, out_path: str) -> DataFrame:
+    """Check every rating row once and store the outcome; return the quarantine.
+
+    One pass writes one dataset partitioned by `outcome`: the folder
+    `outcome=valid` is the cleaned ratings table (the four rating columns,
+    rows unchanged) and the other folders, one per reason, form the quarantine.
+    Read them with `cleaned_ratings_table` and `quarantine_table`.
+    """
+    checked = quality.classify_ratings(ratings).select(
+        *quality.RATING_COLUMNS, F.coalesce("reason", F.lit(VALID_OUTCOME)).alias("outcome"))
+    checked.write.mode("errorifexists").partitionBy("outcome").parquet(out_path)
+    return quarantine_table(ratings.sparkSession, out_path)
+
+
+def cleaned_ratings_table(spark: SparkSession, out_path: str) -> DataFrame:
+    """The valid rating rows stored by `split_quarantine`."""
+    return spark.read.parquet(f"{out_path.rstrip('/')}/outcome={VALID_OUTCOME}")
+
+
+def quarantine_table(spark: SparkSession, out_path: str) -> DataFrame:
+    """The rejected rows stored by `split_quarantine`, with their reason."""
+    stored = spark.read.parquet(out_path)
+    return (stored.where(F.col("outcome") != VALID_OUTCOME)
+            .select(*quality.RATING_COLUMNS, F.col("outcome").cast("string").alias("reason")))
 
 
 def merge_rating_batches(spark: SparkSession, batches: list[DataFrame], log_path: str) -> DataFrame:

@@ -259,9 +259,7 @@ def taste_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_invalid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store valid ratings and the rejected rows with their reason; return the rejects."""
-    out = run_dir(spark, "quarantine")
-    return jobs.split_quarantine(Tables(spark, data_dir).ratings, f"{out}/cleaned_ratings",
-                                 f"{out}/rating_quarantine")
+    return jobs.split_quarantine(Tables(spark, data_dir).ratings, run_dir(spark, "checked_ratings"))
 
 
 def orphan_movie_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,12 @@ def test_quarantine_reasons(spark):
 
 def test_quarantine_split_is_complete(spark, odd, scratch):
     ratings = Tables(spark, odd).ratings
-    q = jobs.split_quarantine(ratings, f"{scratch}/clean", f"{scratch}/quarantine")
-    assert q.count() + spark.read.parquet(f"{scratch}/clean").count() == ratings.count()
+    q = jobs.split_quarantine(ratings, f"{scratch}/checked")
+    cleaned = jobs.cleaned_ratings_table(spark, f"{scratch}/checked")
+    assert cleaned.columns == ["userId", "movieId", "rating", "timestamp"]
+    assert_same_rows(cleaned.collect(), quality.valid_ratings(ratings).collect())
+    assert_same_rows(q.collect(), quality.quarantine_invalid_ratings(ratings).collect())
+    assert q.count() + cleaned.count() == ratings.count()
 
 
 def test_merge_any_split_and_replay(spark, odd, scratch):

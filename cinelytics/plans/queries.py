@@ -390,8 +390,8 @@ def stream_quarantine_invalid_ratings(spark: SparkSession, data_dir: str) -> Dat
     """Route streaming ratings to the cleaned table or quarantine; return the quarantine."""
     out = run_dir(spark, "stream_quarantine")
     ratings = streams.event_stream(spark, streams.table_stream_path(data_dir, "ratings"), "ratings")
-    streams.quarantine_stream(ratings, f"{out}/cleaned", f"{out}/quarantine", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/quarantine")
+    streams.quarantine_stream(ratings, f"{out}/checked", f"{out}/checkpoint")
+    return streams.read_stream_quarantine(spark, f"{out}/checked")
 
 
 def stream_rating_upserts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ Outputs are exactly-once:
   rows, tagged with the batch id, to a change table; the current value of a key
   is its row from the highest batch id. A replayed batch writes identical rows
   under the same id, so a restart neither loses nor double counts;
-* routed rows (cleaned / quarantine) use the file sink, whose own commit log
-  makes each batch's files visible exactly once;
+* routed rows (cleaned / quarantine) go to one file sink partitioned by
+  outcome, whose own commit log makes each batch's files visible exactly once;
 * rating upserts merge each micro-batch into the current-ratings log, whose
   max-based reduction ignores replays.
 """
@@ -125,21 +125,34 @@ def read_user_genre_counts(spark: SparkSession, out_path: str) -> DataFrame:
     return latest_values(spark, out_path, ["userId", "genre"]).select("userId", "genre", "count")
 
 
-def quarantine_stream(ratings: DataFrame, cleaned_path: str, quarantine_path: str, checkpoint: str,
-                      available_now: bool = True):
+VALID_OUTCOME = "valid"
+
+
+def quarantine_stream(ratings: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
     """Route each streaming rating row to the cleaned table or to quarantine with a reason.
 
-    Two file-sink queries share the source; each has its own checkpoint.
+    One file-sink query writes every row once, partitioned by `outcome`
+    (`valid` or the reason); the sink's commit log makes each micro-batch's
+    files visible exactly once. Read the two tables with
+    `read_stream_cleaned` and `read_stream_quarantine`, which go through that
+    log.
     """
-    classified = ratings.select(*RATING_COLUMNS, rejection_reason().alias("reason"))
-    valid = classified.where(F.col("reason").isNull()).select(*RATING_COLUMNS)
-    rejected = classified.where(F.col("reason").isNotNull())
-    queries = []
-    for df, path, name in ((valid, cleaned_path, "cleaned"), (rejected, quarantine_path, "quarantine")):
-        writer = (df.writeStream.format("parquet").outputMode("append")
-                  .option("path", path).option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}"))
-        queries.append(_run(writer, available_now))
-    return queries
+    checked = ratings.select(*RATING_COLUMNS,
+                             F.coalesce(rejection_reason(), F.lit(VALID_OUTCOME)).alias("outcome"))
+    writer = (checked.writeStream.format("parquet").outputMode("append").partitionBy("outcome")
+              .option("path", out_path).option("checkpointLocation", checkpoint))
+    return _run(writer, available_now)
+
+
+def read_stream_cleaned(spark: SparkSession, out_path: str) -> DataFrame:
+    """Valid rows routed by `quarantine_stream`, unchanged."""
+    return spark.read.parquet(out_path).where(F.col("outcome") == VALID_OUTCOME).select(*RATING_COLUMNS)
+
+
+def read_stream_quarantine(spark: SparkSession, out_path: str) -> DataFrame:
+    """Rejected rows routed by `quarantine_stream`, with their reason."""
+    return (spark.read.parquet(out_path).where(F.col("outcome") != VALID_OUTCOME)
+            .select(*RATING_COLUMNS, F.col("outcome").cast("string").alias("reason")))
 
 
 def rating_upserts_stream(ratings: DataFrame, log_path: str, checkpoint: str, available_now: bool = True):

@@ -80,11 +80,10 @@ def test_user_genre_counts_resume(spark, tables, scratch):
 
 def test_quarantine_stream_resume(spark, tables, scratch):
     feed = Feed(spark, tables.ratings, scratch, "ratings")
-    _two_runs([feed], lambda: streams.quarantine_stream(feed.stream(), f"{scratch}/clean", f"{scratch}/q",
-                                                        f"{scratch}/ck"))
-    assert_same_rows(spark.read.parquet(f"{scratch}/q").collect(),
+    _two_runs([feed], lambda: streams.quarantine_stream(feed.stream(), f"{scratch}/checked", f"{scratch}/ck"))
+    assert_same_rows(streams.read_stream_quarantine(spark, f"{scratch}/checked").collect(),
                      quality.quarantine_invalid_ratings(tables.ratings).collect())
-    assert_same_rows(spark.read.parquet(f"{scratch}/clean").collect(),
+    assert_same_rows(streams.read_stream_cleaned(spark, f"{scratch}/checked").collect(),
                      quality.valid_ratings(tables.ratings).collect())
 
 

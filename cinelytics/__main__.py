@@ -41,7 +41,10 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     found = available()
     if args.list:
-        print("\n".join(sorted(found)))
+        width = max(len(n) for n in found)
+        for name in sorted(found):
+            doc = (found[name].__doc__ or "").strip().splitlines()
+            print(f"{name:<{width}}  {doc[0] if doc else ''}".rstrip())
         return 0
     if not (args.query and args.data_dir and args.out_dir) or args.query not in set(found) | {"ingest"}:
         parser.print_usage(sys.stderr)

@@ -22,7 +22,7 @@ def test_stage_table_round_trip_cuts_lineage(spark):
 
 def test_cli_lists_and_runs_a_query(spark, sf0001, scratch, capsys):
     assert main(["--list"]) == 0
-    listed = capsys.readouterr().out.split()
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
     assert "top_rated_movies" in listed and listed == sorted(available())
     out = os.path.join(scratch, "top")
     assert main(["top_rated_movies", sf0001, out, "--format", "json"]) == 0

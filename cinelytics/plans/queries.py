@@ -136,6 +136,11 @@ def genre_rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.genre_rating_trends(t.ratings, t.movies)
 
 
+def tag_usage_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie and normalised tag, taggings and distinct users."""
+    return profiles.tag_usage_per_movie(Tables(spark, data_dir).tags)
+
+
 # --- rankings --------------------------------------------------------------
 
 def top_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,3 +96,44 @@ def test_title_parsing_matches_python_regex(spark, titles):
         want_year = int(m.group(0)) if m else None
         want_title = re.split(r"\([12][0-9]{3}\)", t, maxsplit=1)[0]
         assert got[i] == (want_year, want_title), t
+
+
+# Unicode White_Space characters: what the tag normaliser treats as spaces.
+UNICODE_SPACES = "\t\n\x0b\x0c\r \x85\xa0 " + "".join(chr(c) for c in range(0x2000, 0x200B)) + \
+    "    　"
+
+
+def _normalise(tag):
+    words = []
+    cur = ""
+    for ch in tag:
+        if ch in UNICODE_SPACES:
+            if cur:
+                words.append(cur)
+            cur = ""
+        else:
+            cur += ch
+    if cur:
+        words.append(cur)
+    return " ".join(words).lower()
+
+
+def test_tag_usage_brute_force(spark):
+    from collections import defaultdict
+
+    from cinelytics.operators import profiles
+
+    # Made-up tags in the shapes the free text takes: case, spaces, accents, scripts.
+    texts = ["Sci Fi", " sci  fi ", "SCI FI", "sci　fi", "Émigré", "émigré", "", "   ",
+             "дом", "ДОМ", "夏 の", "fun", "Fun ", "a b"]
+    rows = [(u, m, t, 1) for u in range(4) for m in range(3) for t in texts if (u + m + len(t)) % 3]
+    rows += rows[:10] + [(9, 1, None, 1)]
+    df = spark.createDataFrame(rows, ddl("tags"))
+    got = {(r.movieId, r.tag): (r.n_taggings, r.n_users) for r in profiles.tag_usage_per_movie(df).collect()}
+    taggings, users = defaultdict(int), defaultdict(set)
+    for u, m, t, _ in rows:
+        if t is None or _normalise(t) == "":
+            continue
+        taggings[(m, _normalise(t))] += 1
+        users[(m, _normalise(t))].add(u)
+    assert got == {k: (taggings[k], len(users[k])) for k in taggings}

@@ -27,11 +27,13 @@ from cinelytics.sources.files import EXPORT_TABLES, ingest_export_files
 
 
 def available() -> dict:
+    """The ready-made queries by name."""
     return {name: fn for name, fn in inspect.getmembers(queries, inspect.isfunction)
             if fn.__module__ == queries.__name__ and not name.startswith("_")}
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the command and return the exit status."""
     parser = argparse.ArgumentParser(prog="cinelytics", description=__doc__.splitlines()[0])
     parser.add_argument("query", nargs="?")
     parser.add_argument("data_dir", nargs="?")

@@ -127,6 +127,7 @@ def titles_watched_by_users(ratings: DataFrame, tags: DataFrame, movies: DataFra
 
 
 def titles_watched_sql(user_ids: Iterable[int]) -> str:
+    """Reference SQL of `titles_watched_by_users`."""
     ids = ", ".join(str(int(u)) for u in user_ids)
     return q.with_(q.CATALOGUE, q.MOVIE_YEARS, q.CLEAN_RATINGS, q.CLEAN_TAGS, q.WATCHED) + f"""
 SELECT DISTINCT w.userId, y.title FROM watched w JOIN movie_years y ON w.movieId = y.movieId

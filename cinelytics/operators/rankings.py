@@ -42,6 +42,7 @@ def top_rated_movies(ratings: DataFrame, movies: DataFrame, n: int = 10) -> Data
 
 
 def top_rated_sql(n: int = 10) -> str:
+    """Reference SQL of `top_rated_movies`."""
     return q.with_(q.CATALOGUE, q.CLEAN_RATINGS) + f""",
 top AS (SELECT movieId, avg(rating) AS avg_rating FROM clean_ratings GROUP BY movieId
         ORDER BY avg_rating DESC, movieId LIMIT {int(n)})
@@ -58,6 +59,7 @@ def top_watched_movies(ratings: DataFrame, tags: DataFrame, movies: DataFrame, n
 
 
 def top_watched_sql(n: int = 10) -> str:
+    """Reference SQL of `top_watched_movies`."""
     return q.with_(q.CATALOGUE, q.CLEAN_RATINGS, q.CLEAN_TAGS, q.WATCHED) + f""",
 top AS (SELECT movieId, count(*) AS nb_users FROM watched GROUP BY movieId
         ORDER BY nb_users DESC, movieId LIMIT {int(n)})

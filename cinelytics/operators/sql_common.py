@@ -40,6 +40,7 @@ MOVIE_YEARS = (
 
 
 def with_(*ctes: str) -> str:
+    """A WITH clause listing the given common-table expressions."""
     return "WITH " + ",\n".join(ctes) + "\n"
 
 

@@ -147,6 +147,7 @@ def taste_neighbours(ratings: DataFrame, movies: DataFrame, user_id: int, n: int
 
 
 def taste_neighbours_sql(user_id: int = 1, n: int = 10) -> str:
+    """Reference SQL of `taste_neighbours`."""
     u = int(user_id)
     points = _POINTS.replace("rating_user1", "a.rating").replace("rating_user2", "b.rating")
     return q.with_(q.CATALOGUE, q.GENRE_CATALOGUE, q.CLEAN_RATINGS, _RATED_ONCE) + f"""

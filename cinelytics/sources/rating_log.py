@@ -24,6 +24,7 @@ from cinelytics.sources.tables import typed
 
 
 class CurrentRatingsLog:
+    """The current-ratings table at `path`: merge batches into it, read it, compact it."""
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")

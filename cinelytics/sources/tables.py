@@ -41,6 +41,7 @@ def typed(df: DataFrame, name: str) -> DataFrame:
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of one table's Parquet dataset in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -107,6 +107,7 @@ def watchers_per_movie_stream(ratings: DataFrame, tags: DataFrame, out_path: str
 
 
 def read_watchers_per_movie(spark: SparkSession, out_path: str) -> DataFrame:
+    """movieId, nb_users from the change table."""
     return latest_values(spark, out_path, ["movieId"]).select("movieId", "nb_users")
 
 
@@ -122,6 +123,7 @@ def user_genre_counts_stream(ratings: DataFrame, tags: DataFrame, movies: DataFr
 
 
 def read_user_genre_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """userId, genre, count from the change table."""
     return latest_values(spark, out_path, ["userId", "genre"]).select("userId", "genre", "count")
 
 

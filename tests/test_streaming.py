@@ -105,3 +105,15 @@ def test_continuous_run_then_stop(spark, tables, scratch):
         query.stop()
     got = streams.read_movie_rating_stats(spark, f"{scratch}/out")
     assert_same_rows(got.collect(), activity.rating_stats_per_movie(tables.ratings).collect())
+
+
+def test_continuous_upserts_then_stop(spark, tables, scratch):
+    feed = Feed(spark, tables.ratings, scratch, "ratings")
+    feed.send(len(feed.files))
+    query = streams.rating_upserts_stream(feed.stream(), f"{scratch}/log", f"{scratch}/ck", available_now=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = CurrentRatingsLog(spark, f"{scratch}/log").current()
+    assert_same_rows(got.collect(), quality.current_ratings(tables.ratings).collect())

@@ -31,6 +31,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
@@ -60,8 +62,15 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage like `DataFrame.checkpoint`, with one computation of
     `df` (an eager checkpoint computes it once to count and again to save) and
     a compressed columnar copy that later stages scan with pruning. A lost
-    executor re-reads the files instead of recomputing the plan.
+    executor re-reads the files instead of recomputing the plan. The shuffle
+    files behind the table are released as soon as it is written, so a job of
+    many stages needs the disk of its largest one only.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark, path = df.sparkSession, run_dir(df.sparkSession, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)

@@ -102,24 +102,30 @@ def word_hashes(chunk: Chunk, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return mix((sums[ends] - sums[starts]) * _power_table("down", _INVERSE, len(chunk.data))[starts])
 
 
-def shingle_sets(text: pa.Array) -> Iterator[np.ndarray]:
-    """The sorted distinct 64-bit shingle hashes of each document.
+def shingle_hashes(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all shingles of a chunk in text order, and where each document's begin (rows + 1 values).
 
     A shingle is five consecutive words; a document with fewer words has its whole
     word sequence as its one shingle, and one without words has none.
     """
+    starts, ends, before = word_spans(chunk)
+    words = word_hashes(chunk, starts, ends)
+    total = np.zeros(len(words), np.uint64)
+    for place in range(SHINGLE_WORDS):
+        total[:max(0, len(words) - place)] += words[place:] * _PLACE_VALUE[place]
+    counts = np.diff(before)
+    owner = np.repeat(np.arange(chunk.rows), counts)
+    keep = before[owner + 1] - np.arange(len(words)) >= SHINGLE_WORDS
+    for row in np.flatnonzero((counts > 0) & (counts < SHINGLE_WORDS)):
+        a, b = before[row], before[row + 1]
+        total[a] = np.sum(words[a:b] * _PLACE_VALUE[:b - a], dtype=np.uint64) + np.uint64(b - a)
+        keep[a] = True
+    return mix(total[keep]), np.concatenate([[0], np.cumsum(np.bincount(owner[keep], minlength=chunk.rows))]).astype(np.int64)
+
+
+def shingle_sets(text: pa.Array) -> Iterator[np.ndarray]:
+    """The sorted distinct shingle hashes of each document."""
     for chunk in chunks(text):
-        starts, ends, words_before = word_spans(chunk)
-        words = word_hashes(chunk, starts, ends)
-        count = max(0, len(words) - SHINGLE_WORDS + 1)
-        total = np.zeros(count, np.uint64)
-        for place in range(SHINGLE_WORDS):
-            total += words[place:place + count] * _PLACE_VALUE[place]
-        full = mix(total)
-        for a, b in zip(words_before[:-1], words_before[1:]):
-            if b - a >= SHINGLE_WORDS:
-                yield np.unique(full[a:b - SHINGLE_WORDS + 1])
-            elif b > a:
-                yield mix(np.sum(words[a:b] * _PLACE_VALUE[:b - a], keepdims=True, dtype=np.uint64) + np.uint64(b - a))
-            else:
-                yield np.zeros(0, np.uint64)
+        hashes, bounds = shingle_hashes(chunk)
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            yield np.unique(hashes[a:b])

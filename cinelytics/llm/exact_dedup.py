@@ -9,9 +9,8 @@ than once lead to the texts that may be equal, which are then compared over all
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -99,8 +98,8 @@ def hash_texts(docs: DataFrame) -> DataFrame:
     """doc_id, and of its text with A-Z in lower case the SHA-256 digest and a 64-bit fingerprint."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests = [hashlib.sha256((t.as_buffer() or b"").to_pybytes().lower() if t.is_valid else b"").digest()
-                       for t in batch.column(1).cast(pa.large_binary())]
+            # bytes.lower() changes A-Z only.
+            digests = [hashlib.sha256((t.as_py() or b"").lower()).digest() for t in batch.column(1).cast(pa.large_binary())]
             prints = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 4)[:, 0]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints), pa.array(digests, pa.binary())],
                                              ["doc_id", "fingerprint", "digest"])

@@ -44,7 +44,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _power_table(name: str, base: np.uint64, n: int) -> np.ndarray:
+def power_table(name: str, base: np.uint64, n: int) -> np.ndarray:
     if len(table := _powers.get(name, np.zeros(0, np.uint64))) < n:
         steps = np.full(max(n, CHUNK_BYTES), base, np.uint64)
         steps[0] = 1
@@ -98,8 +98,8 @@ def word_hashes(chunk: Chunk, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     if not len(starts):
         return np.zeros(0, np.uint64)
     sums = np.zeros(len(chunk.data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[chunk.data] * _power_table("up", _BASE, len(chunk.data))[:len(chunk.data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power_table("down", _INVERSE, len(chunk.data))[starts])
+    np.cumsum(_BYTE_VALUE[chunk.data] * power_table("up", _BASE, len(chunk.data))[:len(chunk.data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * power_table("down", _INVERSE, len(chunk.data))[starts])
 
 
 def shingle_hashes(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:

@@ -220,7 +220,8 @@ def similar_documents(docs: DataFrame, task_shingles: int = TASK_SHINGLES) -> Da
                           .join(classes.select("id", "n_shingles"), "id"), "candidates")
     groups = members.groupBy("group").agg(F.ceil(F.sum("n_shingles") / task_shingles).alias("parts"))
     large = stage_table(groups.where("parts > 1"), "large-groups")
-    texts = docs.withColumnRenamed("doc_id", "id")
+    # Texts meet their groups in a shuffle at every size, so that small and large corpora run alike.
+    texts = docs.withColumnRenamed("doc_id", "id").hint("shuffle_merge")
     links = link_groups(members.join(large, "group", "left_anti").select(F.col("group").alias("task"), "id", F.col("id").alias("label"))
                         .join(texts, "id"))
     if not large.isEmpty():

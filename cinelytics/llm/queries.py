@@ -6,10 +6,11 @@ The tables are `documents` (doc_id, text, lang, source), `labels` (doc_id, quali
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import exact_dedup, mixing, ngram_join, repeats
+from cinelytics.llm import decontamination, disclosure, exact_dedup, language, mixing, ngram_join, repeats, secrets
+from cinelytics.llm.split import held_out
 from cinelytics.sources.tables import table_path
 
 
@@ -17,11 +18,38 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _listed(spans: Column | str) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents that share at least 80% of their word 5-grams."""
     return ngram_join.similar_documents(_table(spark, data_dir, "documents"))
 
 
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials of each document: counts and a digest of those that lie open, and the places of all."""
+    found = secrets.find_secrets(_table(spark, data_dir, "documents"))
+    open_ = F.filter("secrets", lambda s: s["layer"] == 0)
+    count = lambda kind: F.size(F.filter(open_, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, secrets.KINDS), F.sha2(_listed(open_), 256).alias("base_sha256"),
+                        _listed("secrets").alias("spans"), "n_unread")
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learnt from two thirds of those with a known one."""
+    docs = _table(spark, data_dir, "documents")
+    apart = held_out(F.col("doc_id"), 3, 1)
+    return language.identify_languages(docs, language.fit(docs.where(~apart))).select(
+        "doc_id", apart.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def contained_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the items they contain."""
+    return decontamination.contained_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with equal texts, of which the one with the largest id stays."""
     return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"))
@@ -38,3 +66,12 @@ def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix takes, so that sources meet their weights."""
     return mixing.mix_sources(_table(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of each document and the terms that give it away: counts, places and a digest."""
+    found = disclosure.find_personal_data(_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, disclosure.PATTERNS),
+                        F.sha2(_listed(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias("base_sha256"),
+                        _listed("spans").alias("spans"))

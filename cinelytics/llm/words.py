@@ -7,7 +7,7 @@ megabytes at a time, so memory stays bounded however many rows a batch has.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,6 +37,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is computed once, however often `body` or a function in it uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit changes every output bit."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

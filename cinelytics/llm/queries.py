@@ -9,10 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import decontamination, disclosure, exact_dedup, language, mixing, ngram_join, repeats, secrets
+from cinelytics.llm import decontamination, disclosure, exact_dedup, language, mixing, ngram_join, quality, repeats, secrets, toxicity
 from cinelytics.llm.split import held_out
+from cinelytics.session import stage_table
 from cinelytics.sources.tables import table_path
 
+# Scores from which a document counts as good, and as toxic.
+GOOD_FROM = 0.7
+TOXIC_FROM = 0.3
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -50,6 +55,27 @@ def contained_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contained_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 
+def _learnable(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One column of the labels as `label`, without the documents that are held out."""
+    return _table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"), 4, 2)).select("doc_id", F.col(name).alias("label"))
+
+
+def _judged(scores: DataFrame, least: float) -> DataFrame:
+    return scores.select("doc_id", held_out(F.col("doc_id"), 4, 2).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each document is, learnt from three quarters of the labelled ones."""
+    measured = stage_table(quality.measure(_table(spark, data_dir, "documents")), "measures")
+    return _judged(quality.score_quality(measured, quality.fit(measured, _learnable(spark, data_dir, "quality"))), GOOD_FROM)
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, learnt from three quarters of the labelled ones."""
+    docs = _table(spark, data_dir, "documents")
+    return _judged(toxicity.score_toxicity(docs, toxicity.fit(docs, _learnable(spark, data_dir, "toxic"))), TOXIC_FROM)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with equal texts, of which the one with the largest id stays."""
     return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"))

@@ -30,7 +30,10 @@ from cinelytics.session import stage_table
 LENGTH = 50
 ANCHOR = 20
 WINDOW = LENGTH - ANCHOR + 1
-BUCKET_BYTES = 16 << 20
+# Text whose documents ask together, and text whose anchors one slice answers for. A task needs about 30 times as much memory
+# as a bucket has text.
+BUCKET_BYTES = 5 << 20
+SLICE_BYTES = 16 << 20
 CHUNK = 1 << 19
 
 _BYTE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
@@ -202,17 +205,17 @@ def remove_repeats(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFra
     table gives no rows.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(8, total // bucket_bytes + 1)
+    buckets, slices = max(8, total // bucket_bytes + 1), max(8, total // SLICE_BYTES + 1)
     texts = docs.select(F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(buckets)).cast("int").alias("bucket"),
                         F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def ask_anchors(key: tuple, table: pa.Table) -> pa.Table:
         bucket = _open(table)
-        return _questions(bucket.anchors.questions(1, key[0].as_py(), buckets))
+        return _questions(bucket.anchors.questions(1, key[0].as_py(), slices))
 
     def ask_strings(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         bucket = _open(table)
-        return _questions(bucket.strings_around(bucket.judge_anchors(answers)[1])[1].questions(2, key[0].as_py(), buckets))
+        return _questions(bucket.strings_around(bucket.judge_anchors(answers)[1])[1].questions(2, key[0].as_py(), slices))
 
     def keep(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         bucket = _open(table)

@@ -32,9 +32,9 @@ ANCHOR = 20
 WINDOW = LENGTH - ANCHOR + 1
 # Text whose documents ask together, and text whose anchors one slice answers for. A task needs about 30 times as much memory
 # as a bucket has text.
-BUCKET_BYTES = 5 << 20
-SLICE_BYTES = 16 << 20
-CHUNK = 1 << 19
+BUCKET_BYTES = 3 << 20
+SLICE_BYTES = 6 << 20
+CHUNK = 1 << 18
 
 _BYTE = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = np.uint64(0xD1342543DE82EF95)

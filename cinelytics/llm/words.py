@@ -51,7 +51,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def power_table(name: str, base: np.uint64, n: int) -> np.ndarray:
     if len(table := _powers.get(name, np.zeros(0, np.uint64))) < n:
-        steps = np.full(max(n, CHUNK_BYTES), base, np.uint64)
+        steps = np.full(1 << int(n).bit_length(), base, np.uint64)
         steps[0] = 1
         table = _powers[name] = np.cumprod(steps, dtype=np.uint64)
     return table

@@ -12,7 +12,7 @@ feature) is bounded by the number of features, not by the data.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import MinMaxScaler, VectorIndexer
+from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,11 +90,12 @@ INDEX_CATEGORICAL_SQL = (
 def minmax_scale(assembled: DataFrame, input_col: str = "features") -> DataFrame:
     """userId, movieId, rating, scaled: each position rescaled to [0, 1] over all rows.
 
-    A constant position becomes 0.5.
+    A constant position becomes 0.5. The range is divided by itself, so that the ends are exactly 0 and 1.
     """
-    vec = assembled.select(*KEY_COLUMNS, array_to_vector(input_col).alias("_v"))
-    model = MinMaxScaler(inputCol="_v", outputCol="_s").fit(vec)
-    return model.transform(vec).select(*KEY_COLUMNS, vector_to_array("_s").alias("scaled"))
+    positions = [F.col(input_col)[j] for j in range(len(FEATURE_COLUMNS))]
+    bounds = assembled.agg(F.array(*map(F.min, positions)), F.array(*map(F.max, positions))).first()
+    scaled = [F.lit(0.5) if low == high else (x - F.lit(low)) / F.lit(high - low) for x, low, high in zip(positions, *bounds)]
+    return assembled.select(*KEY_COLUMNS, F.array(*scaled).alias("scaled"))
 
 
 def index_categorical(scaled: DataFrame, input_col: str = "scaled",

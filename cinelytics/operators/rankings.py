@@ -19,9 +19,9 @@ from cinelytics.operators import sql_common as q
 from cinelytics.operators.activity import avg_rating_per_movie, watchers_per_movie
 from cinelytics.operators.cleaning import catalogue, clean_ratings, clean_tags
 
-# Relative standard deviation asked of the distinct-count sketches. At 1.5% a
-# 10% error is more than six standard deviations away and 5% more than three.
-APPROX_RSD = 0.015
+# Size of the distinct-count sketches, as a power of two. Errors stay well under 5%. Small audiences are counted
+# exactly, and a sketch is no larger than its audience needs.
+SKETCH_LG_K = 12
 
 
 def _check_n(n: int) -> int:
@@ -85,7 +85,7 @@ def top_watched_from_stats(stats: DataFrame, movies: DataFrame, n: int = 10) ->
             .orderBy(F.desc("nb_users"), "movieId"))
 
 
-def approx_watchers_per_movie(ratings: DataFrame, tags: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_watchers_per_movie(ratings: DataFrame, tags: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Estimated distinct watchers per movie (movieId, nb_users_est DOUBLE).
 
     Duplicates between and within the two tables need no de-duplication: the
@@ -94,13 +94,13 @@ def approx_watchers_per_movie(ratings: DataFrame, tags: DataFrame, rsd: float =
     rated = clean_ratings(ratings).select("userId", "movieId")
     tagged = clean_tags(tags).select("userId", "movieId")
     return (rated.unionByName(tagged).groupBy("movieId")
-            .agg(F.approx_count_distinct("userId", rsd).cast("double").alias("nb_users_est")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("userId", lg_k)).cast("double").alias("nb_users_est")))
 
 
 def approx_top_watched_movies(ratings: DataFrame, tags: DataFrame, movies: DataFrame,
-                              n: int = 10, rsd: float = APPROX_RSD) -> DataFrame:
+                              n: int = 10, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """The n catalogue movies with the highest estimated watcher counts."""
-    est = approx_watchers_per_movie(ratings, tags, rsd)
+    est = approx_watchers_per_movie(ratings, tags, lg_k)
     return (est.join(catalogue(movies), "movieId")
             .select("movieId", "nb_users_est", "title", "genres")
             .orderBy(F.desc("nb_users_est"), "movieId").limit(_check_n(n)))

@@ -9,10 +9,12 @@ job).
 from __future__ import annotations
 
 import calendar
+import json
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinelytics.operators import activity, quality, rankings, recommend, search, taste
 from cinelytics.operators.clustering import DEFAULT_K, DEFAULT_SEED, assign_clusters, fit_kmeans
@@ -21,7 +23,7 @@ from cinelytics.functions.text import title_matches
 from cinelytics.session import stage_table
 from cinelytics.sources.files import write_json_lines
 from cinelytics.sources.rating_log import CurrentRatingsLog
-from cinelytics.sources.tables import Tables
+from cinelytics.sources.tables import Tables, ddl
 
 
 def cluster_rating_behaviour(ratings: DataFrame, movies: DataFrame, out_path: str,
@@ -76,7 +78,7 @@ def cleaned_ratings_table(spark: SparkSession, out_path: str) -> DataFrame:
 
 def quarantine_table(spark: SparkSession, out_path: str) -> DataFrame:
     """The rejected rows stored by `split_quarantine`, with their reason."""
-    stored = spark.read.parquet(out_path)
+    stored = spark.read.schema(f"{ddl('ratings')}, outcome string").parquet(out_path)
     return (stored.where(F.col("outcome") != VALID_OUTCOME)
             .select(*quality.RATING_COLUMNS, F.col("outcome").cast("string").alias("reason")))
 
@@ -143,21 +145,26 @@ def dashboard_panels(t: Tables) -> dict[str, DataFrame]:
 def export_dashboard_results(t: Tables, out_dir: str) -> DataFrame:
     """Publish each panel as JSON Lines under `<out_dir>/<panel>/run=<id>/`.
 
-    Every export writes a new run folder whose id orders runs by time; the
-    current panel is the latest run (`read_dashboard_panel`), which replaces
-    the previous output for readers while nothing is deleted and no reader
-    ever sees a half-written panel. Returns panel, rows written.
+    A new export replaces the previous one for readers once all its panels are written and its run is
+    listed in `<out_dir>/published`. Nothing is deleted, and nobody sees a half-written export.
+    Returns panel, rows written.
     """
     run_id = f"{time.time_ns():020d}"
     written = []
     for panel, df in dashboard_panels(t).items():
         rows = write_json_lines(df, f"{out_dir.rstrip('/')}/{panel}/run={run_id}")
-        written.append((panel, rows))
-    return t.spark.createDataFrame(written, "panel string, rows bigint")
+        written.append((panel, rows, run_id, df.schema.json()))
+    published = t.spark.createDataFrame(written, PUBLISHED)
+    published.coalesce(1).write.mode("append").json(f"{out_dir.rstrip('/')}/published")
+    return published.select("panel", "rows")
+
+
+PUBLISHED = "panel string, rows bigint, run string, columns string"
 
 
 def read_dashboard_panel(spark: SparkSession, out_dir: str, panel: str) -> DataFrame:
-    """The latest published run of one panel (its JSON objects)."""
-    runs = spark.read.json(f"{out_dir.rstrip('/')}/{panel}")
-    latest = runs.agg(F.max("run").alias("run"))
-    return runs.join(latest, "run").drop("run")
+    """The latest published run of one panel, with its columns also if it has no rows. Older runs are not read."""
+    runs = spark.read.schema(PUBLISHED).json(f"{out_dir.rstrip('/')}/published").where(F.col("panel") == panel)
+    latest = runs.orderBy(F.desc("run")).first()
+    schema = T.StructType.fromJson(json.loads(latest.columns))
+    return spark.read.schema(schema).json(f"{out_dir.rstrip('/')}/{panel}/run={latest.run}")

@@ -31,10 +31,11 @@ CSV_READ_OPTIONS = {
     "nullValue": "\u0000",
     "nanValue": "NaN",
     "mode": "PERMISSIVE",
-    "multiLine": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Tables whose values may hold line breaks.
+FREE_TEXT_TABLES = ("movies", "tags")
 # The writer trims spaces around values unless told not to; titles and tags
 # keep theirs.
 CSV_WRITE_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "nanValue": "NaN",
@@ -42,8 +43,13 @@ CSV_WRITE_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
 
 
 def read_export_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one export CSV (file or folder of part files) with the table's fixed schema."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(ddl(table)).csv(path)
+    """Read one export CSV (file or folder of part files) with the table's fixed schema.
+
+    Titles and tags may hold line breaks. One task reads a whole file of them, so a large export
+    of these two should come as a folder of part files; the other tables are split anywhere.
+    """
+    multi_line = "true" if table in FREE_TEXT_TABLES else "false"
+    return spark.read.options(**CSV_READ_OPTIONS | {"multiLine": multi_line}).schema(ddl(table)).csv(path)
 
 
 def complete_rows(df: DataFrame) -> F.Column:

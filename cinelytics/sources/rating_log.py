@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cinelytics.operators.cleaning import clean_ratings
 from cinelytics.operators.quality import current_ratings
-from cinelytics.sources.tables import typed
+from cinelytics.sources.tables import ddl, typed
 
 
 class CurrentRatingsLog:
@@ -50,7 +50,7 @@ class CurrentRatingsLog:
 
     def current(self) -> DataFrame:
         """userId, movieId, rating, timestamp: one row per key, latest value."""
-        log = typed(self.spark.read.parquet(self.path), "ratings")
+        log = typed(self.spark.read.schema(ddl("ratings")).parquet(self.path), "ratings")
         return current_ratings(log)
 
     def snapshot(self, target: str) -> None:

@@ -111,11 +111,16 @@ def read_watchers_per_movie(spark: SparkSession, out_path: str) -> DataFrame:
     return latest_values(spark, out_path, ["movieId"]).select("movieId", "nb_users")
 
 
+MOVIE_SALTS = 16
+
+
 def user_genre_counts_stream(ratings: DataFrame, tags: DataFrame, movies: DataFrame, out_path: str,
                              checkpoint: str, available_now: bool = True):
     """Maintain (userId, genre) -> watched movie count against the static catalogue."""
-    genres = movie_genres(movies).select("movieId", "genre")
-    counts = (_watched_stream(ratings, tags).join(genres, "movieId")
+    # The most watched movie has a tenth of all events: its genre rows are repeated, and its events spread over them.
+    genres = movie_genres(movies).select("movieId", "genre", F.explode(F.sequence(F.lit(0), F.lit(MOVIE_SALTS - 1))).alias("salt"))
+    watched = _watched_stream(ratings, tags).withColumn("salt", F.pmod(F.xxhash64("userId"), F.lit(MOVIE_SALTS)).cast("int"))
+    counts = (watched.join(genres, ["movieId", "salt"])
               .groupBy("userId", "genre").agg(F.count(F.lit(1)).alias("count")))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(_append_changes(out_path)))
@@ -128,6 +133,7 @@ def read_user_genre_counts(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 VALID_OUTCOME = "valid"
+ROUTED = f"{ddl('ratings')}, outcome string"
 
 
 def quarantine_stream(ratings: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
@@ -148,12 +154,12 @@ def quarantine_stream(ratings: DataFrame, out_path: str, checkpoint: str, availa
 
 def read_stream_cleaned(spark: SparkSession, out_path: str) -> DataFrame:
     """Valid rows routed by `quarantine_stream`, unchanged."""
-    return spark.read.parquet(out_path).where(F.col("outcome") == VALID_OUTCOME).select(*RATING_COLUMNS)
+    return spark.read.schema(ROUTED).parquet(out_path).where(F.col("outcome") == VALID_OUTCOME).select(*RATING_COLUMNS)
 
 
 def read_stream_quarantine(spark: SparkSession, out_path: str) -> DataFrame:
     """Rejected rows routed by `quarantine_stream`, with their reason."""
-    return (spark.read.parquet(out_path).where(F.col("outcome") != VALID_OUTCOME)
+    return (spark.read.schema(ROUTED).parquet(out_path).where(F.col("outcome") != VALID_OUTCOME)
             .select(*RATING_COLUMNS, F.col("outcome").cast("string").alias("reason")))
 
 

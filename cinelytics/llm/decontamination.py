@@ -22,11 +22,21 @@ SKETCH = 16
 BROADCAST_ROWS = 1_000_000
 
 
+def _places(words: Column) -> Column:
+    """Where the shingles of an array of words begin, from 1."""
+    count = F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.least(F.size(words), F.lit(1)))
+    return F.slice(F.sequence(F.lit(1), F.size(words) + 1), F.lit(1), count)
+
+
 def word_shingles(words: Column) -> Column:
     """The shingles of an array of words, joined by spaces: five words each, or all words if there are fewer."""
-    last = lambda w: F.greatest(F.size(w) - SHINGLE_WORDS + 1, F.least(F.size(w), F.lit(1)))
-    return let(words, lambda w: F.transform(F.slice(F.sequence(F.lit(1), F.size(w) + 1), F.lit(1), last(w)),
-                                            lambda i: F.array_join(F.slice(w, i, SHINGLE_WORDS), " ")))
+    return let(words, lambda w: F.transform(_places(w), lambda i: F.array_join(F.slice(w, i, SHINGLE_WORDS), " ")))
+
+
+def shingle_hashes(words: Column) -> Column:
+    """A hash of each shingle, from the hashes of its words. Words beyond the end are null and do not count."""
+    return let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.transform(
+        _places(h), lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(-1, SHINGLE_WORDS - 1)])))
 
 
 def words_of(text: Column) -> Column:
@@ -42,16 +52,17 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     """
     items = stage_table(items.where("item_id is not null").select("item_id", F.array_distinct(word_shingles(words_of(F.col("text")))).alias("shingles"))
                         .where(F.size("shingles") > 0).distinct(), "items")
-    hashes = items.select("item_id", F.floor(F.log2(F.size("shingles"))).alias("size_class"), F.explode("shingles").alias("shingle"))
+    hashes = items.select("item_id", F.floor(F.log2(F.size("shingles"))).alias("size_class"), 
+                          F.explode(F.transform("shingles", lambda s: F.element_at(shingle_hashes(F.split(s, " ")), 1))).alias("hash"))
     # A hash counts as a number from 0 to 1; class c holds sets of 2^c shingles and more.
     share = lambda h: F.shiftrightunsigned(h, 11) / F.lit(float(2**53))
     rate = F.least(F.lit(1.0), F.lit(2.0 * SKETCH) / F.pow(F.lit(2.0), F.col("size_class")))
-    sketch = stage_table(hashes.select("item_id", F.xxhash64("shingle").alias("hash"), rate.alias("rate"))
+    sketch = stage_table(hashes.select("item_id", "hash", rate.alias("rate"))
                          .where(share(F.col("hash")) < F.col("rate")), "item-sketches")
     rows, highest = sketch.agg(F.count(F.lit(1)), F.max("rate")).first()
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = (docs.select("doc_id", F.transform(word_shingles(words_of(F.col("text"))), lambda s: F.xxhash64(s)).alias("hashes"))
+    found = (docs.select("doc_id", shingle_hashes(words_of(F.col("text"))).alias("hashes"))
              .select("doc_id", F.explode("hashes").alias("hash")).where(share(F.col("hash")) < F.lit(highest)))
     known = sketch.select("item_id", "hash")
     pairs = stage_table(found.join(F.broadcast(known) if rows <= BROADCAST_ROWS else known, "hash")

@@ -88,8 +88,8 @@ def train_machine(insults: dict[str, int], clean: list[str]) -> tuple[np.ndarray
     def dense(words: list[str], table: np.ndarray) -> np.ndarray:
         rows, places, values = word_vectors(words)
         result = np.zeros((len(words), table.shape[1]))
-        for start in range(0, len(rows), 200_000):
-            part = slice(start, start + 200_000)
+        for start in range(0, len(rows), 20_000):
+            part = slice(start, start + 20_000)
             order = np.argsort(rows[part], kind="stable")
             r = rows[part][order]
             edges = np.flatnonzero(np.append(True, r[1:] != r[:-1]))

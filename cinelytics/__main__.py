@@ -1,9 +1,14 @@
 """Run one query over a data folder and write its result.
 
     python -m cinelytics QUERY DATA_DIR OUT_DIR [--format parquet|json|csv]
+                         [--user ID] [--movie ID] [--keyword WORD] [--year YEAR]
+                         [--genres Drama,War] [--n N] [--factor F]
     python -m cinelytics ingest CSV_DIR DATA_DIR
     python -m cinelytics --list
 
+Options other than the format replace the query's own defaults, where it has them
+(`answer_own_questions` takes all but the movie).
+
 `ingest` reads movies.csv, ratings.csv, tags.csv and links.csv from CSV_DIR
 (files or folders of part files), drops incomplete rows and writes the Parquet
 tables every query reads into DATA_DIR, printing rows read and kept per table.
@@ -32,6 +37,11 @@ def available() -> dict:
             if fn.__module__ == queries.__name__ and not name.startswith("_")}
 
 
+# Arguments that a caller may pass to the queries that take them.
+QUERY_OPTIONS = {"user": int, "movie": int, "keyword": str, "year": int, "genres": lambda s: tuple(s.split(",")),
+                 "n": int, "factor": float}
+
+
 def main(argv: list[str] | None = None) -> int:
     """Parse the arguments, run the command and return the exit status."""
     parser = argparse.ArgumentParser(prog="cinelytics", description=__doc__.splitlines()[0])
@@ -40,7 +50,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("out_dir", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--list", action="store_true", help="list the queries")
+    for option, kind in QUERY_OPTIONS.items():
+        parser.add_argument(f"--{option}", type=kind)
     args = parser.parse_args(argv)
+    given = {o: v for o in QUERY_OPTIONS if (v := getattr(args, o)) is not None}
     found = available()
     if args.list:
         width = max(len(n) for n in found)
@@ -51,6 +64,10 @@ def main(argv: list[str] | None = None) -> int:
     if not (args.query and args.data_dir and args.out_dir) or args.query not in set(found) | {"ingest"}:
         parser.print_usage(sys.stderr)
         return 2
+    unknown = set(given) - set(inspect.signature(found[args.query]).parameters if args.query in found else ())
+    if unknown:
+        print(f"{args.query} takes no --{', --'.join(sorted(unknown))}", file=sys.stderr)
+        return 2
     builder = SparkSession.builder.appName(f"cinelytics {args.query}")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
@@ -60,7 +77,7 @@ def main(argv: list[str] | None = None) -> int:
         for row in ingest_export_files(spark, paths, args.out_dir).collect():
             print(f"{row.table}: read {row.rows_read}, kept {row.rows_kept}")
         return 0
-    result = found[args.query](spark, args.data_dir)
+    result = found[args.query](spark, args.data_dir, **given)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer = writer.option("header", "true")

@@ -52,3 +52,19 @@ def top_n_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
         Window.partitionBy(*group_cols, "_salt").orderBy(*order_cols))).where(F.col("_r") <= n))
     return (first.withColumn(rank_col, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order_cols)))
             .where(F.col(rank_col) <= n).drop("_salt", "_r"))
+
+
+def first_free_ranks(taken: DataFrame, group_cols: Sequence[str], n: int) -> DataFrame:
+    """The n smallest ranks (1, 2, ...) of each group that `taken` (group_cols, rank; distinct) does not hold:
+    group_cols, position (1 to n), rank.
+
+    With a group's taken ranks numbered i = 1, 2, ..., exactly rank - i free ranks lie below each of them. So the
+    j-th free rank is j plus the number of taken ranks with rank - i < j: one aggregate, and no list of candidates.
+    A group without a row in `taken` gives none.
+    """
+    numbered = rank_within_groups(taken, group_cols, [F.col("rank")], "_i")
+    free_below = F.col("rank") - F.col("_i")
+    ranks = F.array(*[F.count_if(free_below < j) + j for j in range(1, n + 1)]).cast("array<int>")
+    return (numbered.groupBy(*group_cols).agg(ranks.alias("_free"))
+            .select(*group_cols, F.posexplode("_free").alias("_before", "rank"))
+            .select(*group_cols, (F.col("_before") + 1).alias("position"), "rank"))

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from cinelytics.operators import activity, quality, rankings, recommend, search, taste
 from cinelytics.operators.clustering import DEFAULT_K, DEFAULT_SEED, assign_clusters, fit_kmeans
 from cinelytics.operators.features import indexed_features
+from cinelytics.operators.films import ratings_by_film, resolve_duplicate_movies
 from cinelytics.functions.text import title_matches
 from cinelytics.session import stage_table
 from cinelytics.sources.files import write_json_lines
@@ -48,6 +49,28 @@ def store_recommendations(assignments: DataFrame, ratings: DataFrame, movies: Da
     return ratings.sparkSession.read.parquet(out_path)
 
 
+def recommend_from_fitted_clusters(ratings: DataFrame, movies: DataFrame, out_path: str, k: int = DEFAULT_K,
+                                   seed: int = DEFAULT_SEED, n: int = recommend.DEFAULT_N) -> DataFrame:
+    """Cluster all rating rows, store their clusters, and store both recommendation lists of every user:
+    userId, cluster, list, rank, movieId, score."""
+    out = out_path.rstrip("/")
+    assignments = cluster_rating_behaviour(ratings, movies, f"{out}/clusters", k, seed)
+    clusters = recommend.user_cluster(assignments).withColumnRenamed("prediction", "cluster")
+    (recommend.recommend_for_all_users(assignments, ratings, movies, n).join(clusters, "userId")
+     .select("userId", "cluster", "list", "rank", "movieId", "score")
+     .write.mode("errorifexists").parquet(f"{out}/recommendations"))
+    return ratings.sparkSession.read.parquet(f"{out}/recommendations")
+
+
+def merge_duplicate_movies(movies: DataFrame, links: DataFrame, ratings: DataFrame, out_path: str) -> DataFrame:
+    """Store the film of every movies row, and all ratings under film ids; return the films (movieId, filmId, entries)."""
+    out = out_path.rstrip("/")
+    resolve_duplicate_movies(movies, links).write.mode("errorifexists").parquet(f"{out}/films")
+    found = movies.sparkSession.read.parquet(f"{out}/films")
+    ratings_by_film(ratings, found).write.mode("errorifexists").parquet(f"{out}/ratings")
+    return found
+
+
 def store_taste_report(pairs: DataFrame, ratings: DataFrame, movies: DataFrame, out_path: str) -> DataFrame:
     """pair_id, user1, user2, common, score for every requested pair, stored."""
     taste.taste_report(pairs, ratings, movies).write.mode("errorifexists").parquet(out_path)
@@ -85,11 +108,11 @@ def quarantine_table(spark: SparkSession, out_path: str) -> DataFrame:
 
 def merge_rating_batches(spark: SparkSession, batches: list[DataFrame], log_path: str) -> DataFrame:
     """Upsert each batch of rating rows, in the given order, into the
-    current-ratings log at `log_path`; return the current table."""
+    current-ratings table at `log_path`; return it as stored."""
     log = CurrentRatingsLog(spark, log_path)
     for batch_id, batch in enumerate(batches):
         log.merge(batch, batch_id)
-    return log.current()
+    return log.fold()
 
 
 def decade_of_rating(first: int = 1980, last: int = 2030) -> F.Column:
@@ -108,7 +131,7 @@ def merge_rating_history(spark: SparkSession, ratings: DataFrame, log_path: str)
     decade of rating time, in a single job; return the current table."""
     log = CurrentRatingsLog(spark, log_path)
     log.merge_split(ratings, decade_of_rating())
-    return log.current()
+    return log.fold()
 
 
 # Default parameters of the dashboard panels.

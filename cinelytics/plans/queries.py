@@ -7,11 +7,13 @@ fresh folder inside the cluster's shared checkpoint folder.
 
 from __future__ import annotations
 
+import calendar
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelytics.operators import (activity, catalog, cleaning, clustering, features, preferences,
-                                  profiles, quality, rankings, search, taste)
-from cinelytics.plans import jobs
+from cinelytics.operators import (activity, catalog, cleaning, clustering, features, prediction,
+                                  preferences, profiles, quality, rankings, recommend, search, taste)
+from cinelytics.plans import jobs, questions
 from cinelytics.session import run_dir
 from cinelytics.sources.files import write_json_lines
 from cinelytics.sources.tables import Tables
@@ -143,16 +145,16 @@ def tag_usage_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- rankings --------------------------------------------------------------
 
-def top_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_rated_movies(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """The 10 highest mean ratings (limit before the catalogue join)."""
     t = Tables(spark, data_dir)
-    return rankings.top_rated_movies(t.ratings, t.movies, TOP_N)
+    return rankings.top_rated_movies(t.ratings, t.movies, n)
 
 
-def top_watched_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_watched_movies(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
     """The 10 highest distinct-watcher counts (limit before the catalogue join)."""
     t = Tables(spark, data_dir)
-    return rankings.top_watched_movies(t.ratings, t.tags, t.movies, TOP_N)
+    return rankings.top_watched_movies(t.ratings, t.tags, t.movies, n)
 
 
 def approx_watchers_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,21 +171,21 @@ def approx_top_watched_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- search ----------------------------------------------------------------
 
-def search_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_by_id(spark: SparkSession, data_dir: str, movie: int = SEARCH_MOVIE) -> DataFrame:
     """Movie 1 with its mean rating and distinct watchers."""
     t = Tables(spark, data_dir)
-    return search.search_by_id(t.movies, t.ratings, t.tags, SEARCH_MOVIE)
+    return search.search_by_id(t.movies, t.ratings, t.tags, movie)
 
 
-def search_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_by_title(spark: SparkSession, data_dir: str, keyword: str = SEARCH_KEYWORD) -> DataFrame:
     """Rated movies whose title contains 'Lanturn' or has a word within two edits of it."""
     t = Tables(spark, data_dir)
-    return search.search_by_title(t.movies, t.ratings, t.tags, SEARCH_KEYWORD)
+    return search.search_by_title(t.movies, t.ratings, t.tags, keyword)
 
 
-def fuzzy_word_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuzzy_word_match(spark: SparkSession, data_dir: str, keyword: str = SEARCH_KEYWORD) -> DataFrame:
     """Catalogue movies with a title word within two edits of 'Lanturn'."""
-    return search.fuzzy_word_match(Tables(spark, data_dir).movies, SEARCH_KEYWORD)
+    return search.fuzzy_word_match(Tables(spark, data_dir).movies, keyword)
 
 
 def batch_title_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,14 +194,14 @@ def batch_title_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.batch_title_search(t.title_searches, t.movies, t.ratings, t.tags)
 
 
-def search_by_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_by_genres(spark: SparkSession, data_dir: str, genres: tuple[str, ...] = SEARCH_GENRES) -> DataFrame:
     """Catalogue movies in Comedy or Sci-Fi, one row per matching label, by title."""
-    return search.search_by_genres(Tables(spark, data_dir).movies, SEARCH_GENRES)
+    return search.search_by_genres(Tables(spark, data_dir).movies, genres)
 
 
-def search_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_by_year(spark: SparkSession, data_dir: str, year: int = SEARCH_YEAR) -> DataFrame:
     """Catalogue movies of 1995 with their stripped titles, by title."""
-    return search.search_by_year(Tables(spark, data_dir).movies, SEARCH_YEAR)
+    return search.search_by_year(Tables(spark, data_dir).movies, year)
 
 
 # --- preferences -----------------------------------------------------------
@@ -346,6 +348,37 @@ def cluster_rating_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.cluster_rating_behaviour(t.ratings, t.movies, run_dir(spark, "cluster_rating_behaviour"))
 
 
+# --- recommendations and predictions ----------------------------------------
+
+def recommend_from_fitted_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster all rating rows and store both five-movie lists of every user."""
+    t = Tables(spark, data_dir)
+    return jobs.recommend_from_fitted_clusters(t.ratings, t.movies, run_dir(spark, "fitted_recommendations"))
+
+
+def recommend_for_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five popular movies of each watch group's favourite genre that no member has watched."""
+    t = Tables(spark, data_dir)
+    return recommend.recommend_for_groups(t.watch_groups, t.movies, t.ratings, t.tags)
+
+
+def predict_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's latest rating, and what their earlier ones predict for it."""
+    return prediction.predict_latest_ratings(Tables(spark, data_dir).ratings)
+
+
+def resolve_duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue entries that are the same film; stores all ratings under film ids."""
+    t = Tables(spark, data_dir)
+    return jobs.merge_duplicate_movies(t.movies, t.links, t.ratings, run_dir(spark, "films"))
+
+
+def answer_own_questions(spark: SparkSession, data_dir: str, user: int = 1001, keyword: str = "Harbor", year: int = 2010,
+                         genres: tuple[str, ...] = ("Drama", "War"), n: int = 25, factor: float = 0.5) -> DataFrame:
+    """Seven questions about one user, keyword, year and genre list, answered in one run."""
+    return questions.answer_questions(Tables(spark, data_dir), user, keyword, year, genres, n, factor)
+
+
 # --- dashboard -------------------------------------------------------------
 
 def sink_result_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,6 +424,16 @@ def stream_user_genre_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_user_genre_counts(spark, f"{out}/counts")
 
 
+def user_genre_count_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in watched movies per user and genre from 2025 to 2026 (UTC), from the rating stream."""
+    out = run_dir(spark, "user_genre_count_deltas")
+    ratings = streams.event_stream(spark, streams.table_stream_path(data_dir, "ratings"), "ratings")
+    first, middle, end = (calendar.timegm((y, 1, 1, 0, 0, 0)) for y in (2025, 2026, 2027))
+    streams.genre_count_deltas_stream(ratings, Tables(spark, data_dir).movies, (first, middle), (middle, end),
+                                      f"{out}/counts", f"{out}/checkpoint")
+    return streams.read_genre_count_deltas(spark, f"{out}/counts")
+
+
 def stream_quarantine_invalid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route streaming ratings to the cleaned table or quarantine; return the quarantine."""
     out = run_dir(spark, "stream_quarantine")
@@ -404,4 +447,4 @@ def stream_rating_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_rating_upserts")
     ratings = streams.event_stream(spark, streams.table_stream_path(data_dir, "ratings"), "ratings")
     streams.rating_upserts_stream(ratings, f"{out}/current", f"{out}/checkpoint")
-    return jobs.CurrentRatingsLog(spark, f"{out}/current").current()
+    return jobs.CurrentRatingsLog(spark, f"{out}/current").fold()

@@ -1,20 +1,23 @@
-"""The current-ratings table, kept as an append-only log of reduced batches.
+"""The current-ratings table: one stored row per user and movie, and the batches merged since it was stored.
 
-Merging a batch appends, under ``<path>/batch=<id>/``, one row per
-(userId, movieId) of the batch: its latest clean rating. Reading the table
-reduces all batches with the same rule, the greatest (timestamp, rating) per
-key. That rule is associative, commutative and idempotent, so:
+Merging a batch appends its latest clean rating per (userId, movieId) under ``<path>/log=<g>/batch=<id>/``.
+`fold` reduces the stored table and that log to a new stored table, in a fresh folder, and later batches go to a
+new log, g + 1. Reading takes the latest table and its log only, so its cost does not grow with the history.
+
+The reduction keeps the greatest (timestamp, rating) per key. It is associative, commutative and idempotent, so:
 
 * batches may arrive in any split and any order;
-* a replayed batch (a retried job, a restarted stream) changes nothing;
-* merging never rewrites earlier data, and no file is ever deleted.
+* a replayed batch (a retried job, a restarted stream) changes nothing, also after a fold;
+* no file is ever rewritten or deleted. A fold counts from the moment that it is listed in ``<path>/folds``.
 
-`snapshot` writes the reduced table to a new location when the log should be
-compacted; the caller then starts a new log from it.
+One job at a time may merge or fold.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,15 +27,29 @@ from cinelytics.sources.tables import ddl, typed
 
 
 class CurrentRatingsLog:
-    """The current-ratings table at `path`: merge batches into it, read it, compact it."""
+    """The current-ratings table at `path`: merge batches into it, fold them, read it."""
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def _read(self, folder: str, schema: str) -> DataFrame:
+        """The rows of a folder; none if nothing was written there yet."""
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def _latest_fold(self) -> tuple[int, str]:
+        """Number of folds so far, and the folder of the table that the last one stored."""
+        last = self._read("folds", "generation int, folder string").agg(F.max(F.struct("generation", "folder"))).first()[0]
+        return tuple(last) if last else (0, "table=none")
+
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Upsert one batch of rating rows (dirty rows are skipped)."""
         reduced = current_ratings(typed(batch, "ratings"))
-        reduced.write.mode("append").parquet(f"{self.path}/batch={int(batch_id)}")
+        reduced.write.mode("append").parquet(f"{self.path}/log={self._latest_fold()[0]}/batch={int(batch_id)}")
 
     def merge_split(self, ratings: DataFrame, batch: F.Column) -> None:
         """Upsert many batches in one job: `batch` gives each row's batch id.
@@ -46,12 +63,21 @@ class CurrentRatingsLog:
                    .groupBy("batch", "userId", "movieId")
                    .agg(F.max(F.struct("timestamp", "rating")).alias("latest"))
                    .select("batch", "userId", "movieId", "latest.rating", "latest.timestamp"))
-        reduced.write.mode("append").partitionBy("batch").parquet(self.path)
+        reduced.write.mode("append").partitionBy("batch").parquet(f"{self.path}/log={self._latest_fold()[0]}")
 
     def current(self) -> DataFrame:
         """userId, movieId, rating, timestamp: one row per key, latest value."""
-        log = typed(self.spark.read.schema(ddl("ratings")).parquet(self.path), "ratings")
-        return current_ratings(log)
+        generation, folder = self._latest_fold()
+        parts = [typed(self._read(part, ddl("ratings")), "ratings") for part in (folder, f"log={generation}")]
+        return current_ratings(parts[0].unionByName(parts[1]))
+
+    def fold(self) -> DataFrame:
+        """Store the current table with one row per key, and return it as stored."""
+        generation, folder = self._latest_fold()[0] + 1, f"table={uuid.uuid4().hex}"
+        self.current().write.mode("errorifexists").parquet(f"{self.path}/{folder}")
+        listed = self.spark.range(1).select(F.lit(generation).alias("generation"), F.lit(folder).alias("folder"))
+        listed.write.mode("append").parquet(f"{self.path}/folds")
+        return typed(self._read(folder, ddl("ratings")), "ratings")
 
     def snapshot(self, target: str) -> None:
         """Write the reduced current table to `target` (a new folder)."""

@@ -114,13 +114,18 @@ def read_watchers_per_movie(spark: SparkSession, out_path: str) -> DataFrame:
 MOVIE_SALTS = 16
 
 
+def _with_genres(watched: DataFrame, movies: DataFrame) -> DataFrame:
+    """A stream of watched movies, one row per genre label. The most watched movie has a tenth of all events:
+    its genre rows are repeated, and its events spread over them."""
+    genres = movie_genres(movies).select("movieId", "genre", F.explode(F.sequence(F.lit(0), F.lit(MOVIE_SALTS - 1))).alias("salt"))
+    return (watched.withColumn("salt", F.pmod(F.xxhash64("userId"), F.lit(MOVIE_SALTS)).cast("int"))
+            .join(genres, ["movieId", "salt"]))
+
+
 def user_genre_counts_stream(ratings: DataFrame, tags: DataFrame, movies: DataFrame, out_path: str,
                              checkpoint: str, available_now: bool = True):
     """Maintain (userId, genre) -> watched movie count against the static catalogue."""
-    # The most watched movie has a tenth of all events: its genre rows are repeated, and its events spread over them.
-    genres = movie_genres(movies).select("movieId", "genre", F.explode(F.sequence(F.lit(0), F.lit(MOVIE_SALTS - 1))).alias("salt"))
-    watched = _watched_stream(ratings, tags).withColumn("salt", F.pmod(F.xxhash64("userId"), F.lit(MOVIE_SALTS)).cast("int"))
-    counts = (watched.join(genres, ["movieId", "salt"])
+    counts = (_with_genres(_watched_stream(ratings, tags), movies)
               .groupBy("userId", "genre").agg(F.count(F.lit(1)).alias("count")))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(_append_changes(out_path)))
@@ -132,6 +137,30 @@ def read_user_genre_counts(spark: SparkSession, out_path: str) -> DataFrame:
     return latest_values(spark, out_path, ["userId", "genre"]).select("userId", "genre", "count")
 
 
+def genre_count_deltas_stream(ratings: DataFrame, movies: DataFrame, before: tuple[int, int], after: tuple[int, int],
+                              out_path: str, checkpoint: str, available_now: bool = True):
+    """Maintain (userId, genre) -> movies rated in each of two windows of rating time.
+
+    A window is (first second, first second after it); windows may overlap. A movie counts once per user and window.
+    """
+    within = lambda window: (F.col("timestamp") >= int(window[0])) & (F.col("timestamp") < int(window[1]))
+    spans = F.array_compact(F.array(F.when(within(before), F.lit("before")), F.when(within(after), F.lit("after"))))
+    watched = (clean_ratings(ratings).select("userId", "movieId", F.explode(spans).alias("span"))
+               .dropDuplicates(["userId", "movieId", "span"]))
+    counts = (_with_genres(watched, movies).groupBy("userId", "genre")
+              .agg(F.count_if(F.col("span") == "before").alias("count_before"),
+                   F.count_if(F.col("span") == "after").alias("count_after")))
+    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(_append_changes(out_path)))
+    return _run(writer, available_now)
+
+
+def read_genre_count_deltas(spark: SparkSession, out_path: str) -> DataFrame:
+    """userId, genre, count_before, count_after, delta (after less before) from the change table."""
+    return (latest_values(spark, out_path, ["userId", "genre"])
+            .select("userId", "genre", "count_before", "count_after", (F.col("count_after") - F.col("count_before")).alias("delta")))
+
+
 VALID_OUTCOME = "valid"
 ROUTED = f"{ddl('ratings')}, outcome string"
 

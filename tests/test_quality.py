@@ -95,3 +95,16 @@ def test_orphans_count_repeats(spark):
     links = spark.createDataFrame([(4, 1, None)], ddl("links"))
     got = sorted(tuple(r) for r in quality.orphan_movie_references(movies, ratings, tags, links).collect())
     assert got == [("links", 4, 1), ("ratings", 2, 2), ("tags", 3, 1)]
+
+
+def test_a_folded_table_has_one_row_per_key_and_ignores_replays(spark, scratch):
+    log = CurrentRatingsLog(spark, f"{scratch}/log")
+    first = spark.createDataFrame([(1, 1, 3.0, 10), (1, 2, 4.0, 10)], ddl("ratings"))
+    assert log.fold().count() == 0
+    log.merge(first, 0)
+    assert log.fold().count() == 2
+    log.merge(spark.createDataFrame([(1, 1, 5.0, 11)], ddl("ratings")), 1)
+    log.merge(first, 0)
+    stored = log.fold()
+    assert sorted(tuple(r) for r in stored.collect()) == [(1, 1, 5.0, 11), (1, 2, 4.0, 10)]
+    assert all("log=" not in f for f in log.current().inputFiles())

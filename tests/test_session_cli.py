@@ -28,3 +28,10 @@ def test_cli_lists_and_runs_a_query(spark, sf0001, scratch, capsys):
     assert main(["top_rated_movies", sf0001, out, "--format", "json"]) == 0
     assert spark.read.json(out).count() == 10
     assert main(["no_such_query", sf0001, out]) == 2
+
+
+def test_cli_passes_own_parameters(spark, sf0001, scratch):
+    out = os.path.join(scratch, "top")
+    assert main(["top_rated_movies", sf0001, out, "--n", "3"]) == 0
+    assert spark.read.parquet(out).count() == 3
+    assert main(["top_rated_movies", sf0001, out, "--keyword", "x"]) == 2

@@ -8,7 +8,7 @@ import pytest
 
 from cinelytics.operators import activity, quality
 from cinelytics.sources.rating_log import CurrentRatingsLog
-from cinelytics.sources.tables import Tables
+from cinelytics.sources.tables import Tables, ddl
 from cinelytics.streaming import ratings as streams
 from tests.oracle import assert_same_rows
 
@@ -117,3 +117,14 @@ def test_continuous_upserts_then_stop(spark, tables, scratch):
         query.stop()
     got = CurrentRatingsLog(spark, f"{scratch}/log").current()
     assert_same_rows(got.collect(), quality.current_ratings(tables.ratings).collect())
+
+
+def test_genre_count_deltas_over_two_windows(spark, scratch):
+    movies = spark.createDataFrame([(1, "A", "War|War"), (2, "B", "Drama"), (3, "C", "(no genres listed)")], ddl("movies"))
+    rows = [(1, 1, 3.0, 10), (1, 1, 4.0, 12), (1, 1, 4.0, 25), (1, 2, 1.0, 21), (2, 2, 1.0, 19), (2, 3, 1.0, 15), (3, 2, None, 15), (3, 2, 1.0, 30)]
+    for i, part in enumerate((rows[:3], rows[3:])):
+        spark.createDataFrame(part, ddl("ratings")).coalesce(1).write.mode("append").parquet(f"{scratch}/ratings.parquet")
+        stream = streams.event_stream(spark, f"{scratch}/ratings.parquet", "ratings", 1)  # the second turn resumes the first
+        streams.genre_count_deltas_stream(stream, movies, (10, 20), (20, 30), f"{scratch}/out", f"{scratch}/checkpoint")
+    found = {tuple(r) for r in streams.read_genre_count_deltas(spark, f"{scratch}/out").collect()}
+    assert found == {(1, "War", 2, 2, 0), (1, "Drama", 0, 1, 1), (2, "Drama", 1, 0, -1)}

@@ -27,6 +27,8 @@ PATTERNS = {
     "card": r"[0-9](?<![0-9][0-9])(?<![0-9][ -][0-9])(?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+# Up to 255, after any number of zeros. Parts can be longer than any number type.
+IP_PART = "^0*+(?:[0-9]{0,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"
 # A text without this has no match, which is quicker to see.
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 KINDS = [*PATTERNS, "term"]
@@ -76,7 +78,7 @@ def personal_spans(text: Column) -> Column:
     """E-mail addresses, IP addresses, card and phone numbers of a text, by start and then kind."""
     valid = {
         "email": lambda s: F.lit(True),
-        "ip": lambda s: F.forall(F.split(s["value"], r"\."), lambda part: part.cast("decimal(38,0)") <= 255),
+        "ip": lambda s: F.forall(F.split(s["value"], r"\."), lambda part: part.rlike(IP_PART)),
         "card": lambda s: passes_luhn(s["value"]),
         "phone": lambda s: F.length(_digits(s["value"])).between(10, 15),
     }

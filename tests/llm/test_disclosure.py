@@ -36,7 +36,7 @@ def test_matches_plain_patterns(spark):
     rng = random.Random(4)
     pieces = ["a.b@c.de", "x@y", "@", "_q@r.s-t.u", "é", "😀", " ", "-", "\n", ".", "1.2.3.4", "1.2.3.4.5.6.7.8", "300.1.1.1", "0001.02.3.255",
               "4111 1111 1111 1111", "4111-1111-1111-1111", "5500000000000004", "79927398713", "+1 (212) 555-0100", "+49 30 1234567", "+", "(", "7", "12", "word"]
-    texts = [None, "", "1" * 30_000, "a" * 30_000, "a@" * 3000, "1 " * 5000, "1.2.3.4" * 300] + ["".join(rng.choices(pieces, k=rng.randrange(1, 12))) for _ in range(3000)]
+    texts = [None, "", "1" * 30_000, "a" * 30_000, "a@" * 3000, "1 " * 5000, "1.2.3.4" * 300, "1.2.3." + "9" * 39, "1.2.3." + "0" * 40 + "255", "1.2.3.256"] + ["".join(rng.choices(pieces, k=rng.randrange(1, 12))) for _ in range(3000)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 AS spans", "2 AS term").repartition(4)
     found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans if s.kind != "term"] for r in find_personal_data(docs).collect()}
     assert found == {i: brute_force(t) for i, t in enumerate(texts)}

@@ -157,11 +157,13 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Model:
     """Learn from `docs` (doc_id, text) and `labels` (doc_id, label 0 or 1). Null labels are left out."""
     known = bounded_sample(labels.where("label is not null"), rows).select("doc_id", "label")
     known = stage_table(docs.select("doc_id", "text").join(known, "doc_id"), "labelled-texts")
-    sentences = known.dropDuplicates(["text"]).select("label", F.explode(F.split(F.lower("text"), r"[.!?\n]+")).alias("sentence"), "doc_id")
+    # Copies count once, in the words as in the numbers of documents that these are compared with.
+    texts = known.groupBy("text").agg(F.max("label").alias("label"), F.max("doc_id").alias("doc_id"))
+    sentences = texts.select("label", F.explode(F.split(F.lower("text"), r"[.!?\n]+")).alias("sentence"), "doc_id")
     words = (sentences.select("doc_id", "label", F.explode(F.split("sentence", r"[\x20\x09-\x0D]+")).alias("word")).where("length(word) between 3 and 40")
              .distinct().groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
     words = stage_table(words, "words")
-    n = known.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
+    n = texts.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
     model = Model(np.zeros(1 << 15), -1.0, np.array([0.0, 0.0, 0.0, -3.0]))
     if not n[0] or not n[1]:
         return model

@@ -105,7 +105,7 @@ def _answer(asked: pa.Table) -> pa.Table:
     unpack = lambda name, kind: [np.ascontiguousarray(np.frombuffer(x.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1).T)
                                  .view(kind)[:, 0] for x in asked[name]]
     parts = unpack("keys", np.uint64)
-    keys, around, first = np.concatenate(parts), np.concatenate(unpack("around", np.uint32)), np.concatenate(unpack("first", np.int64))
+    keys, around, first = np.concatenate(parts), np.concatenate(unpack("around", np.uint64)), np.concatenate(unpack("first", np.int64))
     order = np.lexsort((first, around, keys))
     k, s, ids = keys[order], around[order], first[order]
     other_key = np.append(True, k[1:] != k[:-1])
@@ -146,10 +146,10 @@ class Bucket:
             low = np.maximum(places - WINDOW + 1, chunk.offsets[row])
             high = np.minimum(places + LENGTH, chunk.offsets[row + 1])
             around = _hash(sums, low, high) ^ mix((places - low).astype(np.uint64))
-            found.append((self.begins[-1] + places, pieces[places], (around >> np.uint64(32)).astype(np.uint32), chunk.first + row,
+            found.append((self.begins[-1] + places, pieces[places], around, chunk.first + row,
                           self.begins[-1] + low, self.begins[-1] + high))
         self.size = at
-        kinds = (np.int64, np.uint64, np.uint32, np.int64, np.int64, np.int64)
+        kinds = (np.int64, np.uint64, np.uint64, np.int64, np.int64, np.int64)
         self.places, self.pieces, around, self.rows, self.low, self.high = (
             np.concatenate([np.zeros(0, kind), *(f[i] for f in found)]) for i, kind in enumerate(kinds))
         self.anchors = Lookup.of(self.pieces, around, self.ids[self.rows])
@@ -177,7 +177,7 @@ class Bucket:
                 rows.append(np.searchsorted(chunk.offsets, found, "right") - 1 + chunk.first)
         places, hashes, rows = (np.concatenate([np.zeros(0, kind), *x]) for kind, x in
                                 ((np.int64, places), (np.uint64, hashes), (np.int64, rows)))
-        return places, Lookup.of(hashes, np.zeros(len(hashes), np.uint32), self.ids[rows])
+        return places, Lookup.of(hashes, np.zeros(len(hashes), np.uint64), self.ids[rows])
 
     def removed(self, answers: pa.Table) -> np.ndarray:
         """A flag for every byte."""

@@ -42,5 +42,13 @@ def test_matches_dictionary_of_all_strings(spark):
     assert found == brute_force(rows)
 
 
+def test_like_surroundings_of_a_common_line(spark):
+    # Made up for the test: the hashes of these two texts around the line's anchor begin with the same 32 bits.
+    line = "one short line that many share"
+    rows = [(1, f"{893223605:030d}{line}{11812907555:030d}"), (2, f"{173996268:030d}{line}{2301105588:030d}")]
+    found = {r.doc_id: (r.n_bytes, [tuple(s) for s in r.removed], bytes(r.kept)) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == brute_force(rows)
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []

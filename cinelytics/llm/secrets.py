@@ -2,8 +2,8 @@
 
 Every text starts a worklist of layers. A layer is scanned, and then unwrapped: URL and Unicode escapes
 in place, base64 runs and the compressed data in them as layers of their own. What comes out is scanned and
-unwrapped again until nothing new appears; a layer that was seen before ends its branch. A place found in a
-layer is mapped back to the characters of the text that it came from.
+unwrapped again until nothing new appears; a layer that occurs at several places is read once. A place found in a
+layer is mapped back to the characters of the text that it came from, for every place where the layer occurs.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def _unescape(run: str) -> str:
     return units.decode("utf-16-le", "replace")
 
 
-def _resolve_escapes(text: str, escapes: re.Pattern, place: Place) -> tuple[str, Place] | None:
+def _resolve_escapes(text: str, escapes: re.Pattern) -> tuple[str, Place] | None:
     """The text with its escapes resolved, and the way back to the places of the original."""
     parts, starts, sources, at, size = [], [], [], 0, 0
     for m in escapes.finditer(text):
@@ -73,7 +73,7 @@ def _resolve_escapes(text: str, escapes: re.Pattern, place: Place) -> tuple[str,
     def back(a: int, b: int) -> tuple[int, int]:
         first, last = bisect_right(starts, a) - 1, bisect_right(starts, b - 1) - 1
         (begin, _, plain), (begin2, end2, plain2) = sources[first], sources[last]
-        return place(begin + (a - starts[first]) * plain, begin2 + b - starts[last] if plain2 else end2)
+        return begin + (a - starts[first]) * plain, begin2 + b - starts[last] if plain2 else end2
 
     return "".join(parts), back
 
@@ -108,34 +108,49 @@ def _decode_run(run: str) -> str | None:
     return text if _TEXT.fullmatch(text) else ""
 
 
+def _unwrap(layer: str) -> tuple[list[tuple[str, Place]], int]:
+    """The layers right below one, with the ways back to its places, and the number of runs too long to unpack."""
+    inner, unread = [], 0
+    for mark, escapes in zip("%\\", _ESCAPES):
+        if mark in layer and (resolved := _resolve_escapes(layer, escapes)):
+            inner.append(resolved)
+    for m in _BASE64.finditer(layer):
+        decoded = _decode_run(m[0])
+        if decoded:
+            inner.append((decoded, lambda a, b, whole=m.span(): whole))
+        unread += decoded is None
+    return inner, unread
+
+
 def find(text: str) -> tuple[list[tuple[int, int, str, int]], int]:
     """Start, rank of the kind, end and layer of all credentials, and the number of runs too long to unpack.
 
     Layer 0 is the text itself; places found again in deeper layers are listed once.
     """
-    found = {(a, KINDS.index(kind), b): 0 for kind, a, b in scan(text)}
-    todo: list[tuple[str, Place, int]] = [(text, lambda a, b: (a, b), 1)]
-    seen, unread = {text}, 0
+    above: dict[str, list[tuple[str, Place]]] = {text: []}
+    todo, unread = [text], 0
     while todo:
-        layer, place, depth = todo.pop()
-        inner = []
-        for mark, escapes in zip("%\\", _ESCAPES):
-            if mark in layer and (resolved := _resolve_escapes(layer, escapes, place)):
-                inner.append(resolved)
-        for m in _BASE64.finditer(layer):
-            decoded = _decode_run(m[0])
-            if decoded:
-                whole = place(*m.span())
-                inner.append((decoded, lambda a, b, whole=whole: whole))
-            unread += decoded is None
+        layer = todo.pop()
+        inner, n = _unwrap(layer)
+        unread += n
         for new, back in inner:
-            if new not in seen:
-                seen.add(new)
-                for kind, a, b in scan(new):
-                    start, end = back(a, b)
-                    found.setdefault((start, KINDS.index(kind), end), depth)
-                todo.append((new, back, depth + 1))
-    return [(*key, depth) for key, depth in sorted(found.items())], unread
+            if new not in above:
+                above[new] = []
+                todo.append(new)
+            above[new].append((layer, back))
+    # All places rise by one layer at a time, to every place that their layer came from.
+    found: dict[str, dict[tuple[int, int, int], int]] = {layer: {} for layer in above}
+    rising, depth = [(layer, (a, KINDS.index(kind), b)) for layer in above for kind, a, b in scan(layer)], 0
+    while rising:
+        higher = []
+        for layer, key in rising:
+            if key not in found[layer]:
+                found[layer][key] = depth
+                for upper, back in above[layer]:
+                    start, end = back(key[0], key[2])
+                    higher.append((upper, (start, key[1], end)))
+        rising, depth = higher, depth + 1
+    return [(*key, depth) for key, depth in sorted(found[text].items())], unread
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ layer is mapped back to the characters of the text that it came from, for every
 
 from __future__ import annotations
 
-import base64
 import binascii
 import bz2
 import lzma
@@ -28,8 +27,13 @@ _ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
 _HEX = re.compile("[0-9a-f]{24,}")
 
 _ESCAPES = (re.compile("(?:%[0-9A-Fa-f]{2})+"), re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+"))
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# A run goes on over line ends, as long as nothing else is on the next line.
+_BASE64 = re.compile(r"""[A-Za-z0-9+/_-]{16,}+(?:[\x20\t]*+\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++(?=[\x20\t]*+(?:[\r\n]|\Z)|[="'`<]))*+={0,2}""")
+_SPACES = re.compile(r"\s+")
 _TEXT = re.compile(r"[\t\n\r\x20-\x7e\x80-\U0010ffff]+")
+# No credential is shorter than this, open or encoded, and all are ASCII.
+_READABLE = re.compile(rb"[\t\n\r\x20-\x7e]{12,}")
+_PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00")
 # Compressed data that unpacks to more than this is counted as unread: no text holds that much.
 MAX_UNPACKED = 64 << 20
 
@@ -78,34 +82,57 @@ def _resolve_escapes(text: str, escapes: re.Pattern) -> tuple[str, Place] | None
     return "".join(parts), back
 
 
-def _unpack(data: bytes) -> bytes | None:
-    """Decompressed data; the data itself if it isn't compressed; None if it unpacks to too much."""
+def _unpack(data: bytes) -> tuple[bytes | None, int]:
+    """Decompressed data and the number of bytes it was packed in; the data itself if it isn't compressed; None if it unpacks to too much."""
     for magic, open_ in ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"\x78", zlib.decompressobj), (b"BZh", bz2.BZ2Decompressor),
                          (b"\xfd7zXZ", lzma.LZMADecompressor)):
         if data.startswith(magic):
+            unpacker = open_()
             try:
-                out = open_().decompress(data, MAX_UNPACKED + 1)
+                out = unpacker.decompress(data, MAX_UNPACKED + 1)
             except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
                 continue
-            return None if len(out) > MAX_UNPACKED else _unpack(out) if out != data else data
-    return data
-
-
-def _decode_run(run: str) -> str | None:
-    """The text in a base64 run; empty if there is none, None if it is too long to read."""
-    core = run.rstrip("=").translate({45: 43, 95: 47})
-    try:
-        data = base64.b64decode(core[:len(core) - (len(core) % 4 == 1)] + "=" * (-len(core) % 4 % 3), validate=True)
-    except binascii.Error:
-        return ""
-    data = _unpack(data)
-    if data is None:
-        return None
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return ""
-    return text if _TEXT.fullmatch(text) else ""
+            size = len(data) - len(unpacker.unused_data)
+            return (None if len(out) > MAX_UNPACKED else _unpack(out)[0] if out != data else data), size
+    return data, len(data)
+
+
+def _decode_run(run: str) -> tuple[list[tuple[str, int, int]], int]:
+    """Texts in a base64 run with their starts and ends in it, and the number of those too long to unpack.
+
+    What is encoded may begin and end anywhere in the run, as in a path or behind a prefix. Four
+    characters hold three bytes, so reading from each of the first four finds it wherever it begins.
+    """
+    core = _SPACES.sub("", run).rstrip("=").translate({45: 43, 95: 47})
+    places = range(len(run)) if len(core) == len(run.rstrip("=")) else [i for i, c in enumerate(run) if not c.isspace()]
+    found, unread = [], 0
+    for skip in range(4):
+        part = core[skip:len(core) - ((len(core) - skip) % 4 == 1)]
+        data = binascii.a2b_base64(part + "=" * (-len(part) % 4))
+
+        def add(text: str, a: int, b: int) -> None:
+            """Add the text in the bytes from a to b."""
+            last = places[skip + (b * 4 + 2) // 3 - 1] + 1
+            found.append((text, places[skip + a * 4 // 3], len(run) if b == len(data) else last))
+
+        at = 0
+        while m := _PACKED.search(data, at):
+            packed = data[m.start():]
+            out, size = _unpack(packed)
+            at = m.start() + (1 if out is packed else max(size, 1))
+            unread += out is None
+            if out is not None and out is not packed and _READABLE.search(out):
+                add(out.decode("utf-8", "replace"), m.start(), at)
+        try:
+            text = data.decode()
+        except UnicodeDecodeError:
+            text = ""
+        if _TEXT.fullmatch(text):
+            add(text, 0, len(data))
+        else:
+            for m in _READABLE.finditer(data):
+                add(m[0].decode(), *m.span())
+    return found, unread
 
 
 def _unwrap(layer: str) -> tuple[list[tuple[str, Place]], int]:
@@ -115,10 +142,9 @@ def _unwrap(layer: str) -> tuple[list[tuple[str, Place]], int]:
         if mark in layer and (resolved := _resolve_escapes(layer, escapes)):
             inner.append(resolved)
     for m in _BASE64.finditer(layer):
-        decoded = _decode_run(m[0])
-        if decoded:
-            inner.append((decoded, lambda a, b, whole=m.span(): whole))
-        unread += decoded is None
+        texts, n = _decode_run(m[0])
+        inner += [(new, lambda a, b, whole=(m.start() + start, m.start() + end): whole) for new, start, end in texts]
+        unread += n
     return inner, unread
 
 

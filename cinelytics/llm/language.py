@@ -93,7 +93,8 @@ def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
     """The language of each text of `docs` (doc_id, text).
 
     Returns one row per document: doc_id, lang_pred (`und` if the text is null or has no letter, or
-    the model knows no language), score (how sure the choice is, 0 to 1) and ambiguous. An empty table gives no rows.
+    the model knows no language), score (how sure the choice is, 0 to 1) and ambiguous (the text has
+    letters, but no choice is sure). An empty table gives no rows.
     """
     names = np.array([*model.languages, UNKNOWN], object)
 
@@ -101,7 +102,7 @@ def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             for chunk in chunks(batch.column(1), 1 << 19):
                 texts = batch.column(1).slice(chunk.first, chunk.rows)
-                known = np.array([bool(model.languages) and _LETTER.search(t.as_py() or "") is not None for t in texts])
+                known = np.array([_LETTER.search(t.as_py() or "") is not None for t in texts], bool)
                 best, score = np.full(chunk.rows, len(names) - 1), np.zeros(chunk.rows)
                 if model.languages:
                     codes, begins = trigrams(chunk)

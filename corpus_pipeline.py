@@ -23,9 +23,14 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in an identified language; those without any letters go. Ambiguous ones, which are mostly short, stay."""
-    found = language.identify_languages(docs, language.fit(docs))
-    return _without(docs, found.where(F.col("lang_pred") == language.UNKNOWN))
+    """Documents in an identified language: those without letters and ambiguous ones go.
+
+    If no document has a known language to learn from, all with letters stay.
+    """
+    model = language.fit(docs)
+    found = language.identify_languages(docs, model)
+    unknown = F.col("lang_pred") == language.UNKNOWN
+    return _without(docs, found.where(unknown | F.col("ambiguous") if model.languages else unknown & ~F.col("ambiguous")))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -115,13 +115,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, tota
                 max_repeats: float = MAX_REPEATS) -> DataFrame:
     """How often to take each document of `docs` (doc_id, source, text) so that sources meet their targets.
 
+    Rows with the same doc_id count as one document, with the largest source and size among them.
     Returns one row per document: doc_id, size (words), source_size, target (words to take of its
     source), copies and taken (copies times size). A null source is a source of its own. Documents
     without words have size 0 and are taken as often as the whole part of their source's repeat
     rate. An empty table gives no rows.
     """
-    sizes = stage_table(docs.select("doc_id", source_key(F.col("source")).alias("source_key"),
-                                    word_count(F.col("text")).alias("size")), "sizes")
+    sizes = docs.select("doc_id", source_key(F.col("source")).alias("source_key"), word_count(F.col("text")).alias("size"))
+    sizes = stage_table(sizes.groupBy("doc_id").agg(F.max(F.struct("source_key", "size")).alias("one")).select("doc_id", "one.*"), "sizes")
     targets = source_targets(sizes, weights, total_share, max_repeats)
     rate = F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))
     planned = stage_table(join_by_key(sizes, targets, ["source_key"], "documents")

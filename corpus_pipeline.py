@@ -22,6 +22,14 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(stage_table(dropped.select("doc_id").distinct(), "dropped-documents"), "doc_id", "left_anti")
 
 
+def _once(docs: DataFrame) -> DataFrame:
+    """One row for each doc_id. Only rows that share theirs with another move."""
+    repeated = stage_table(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"), "repeated-documents")
+    rows = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.min_by(F.struct(*(F.col(f"`{c}`") for c in docs.columns)), F.xxhash64("text")).alias("row")).select("row.*")
+    return _without(docs, repeated).select(*(F.col(f"`{c}`") for c in docs.columns)).unionByName(rows)
+
+
 def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in an identified language: those without letters and ambiguous ones go.
 
@@ -35,6 +43,7 @@ def with_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts: the one with the largest doc_id."""
+    docs = _once(docs)
     return _without(docs, exact_dedup.exact_duplicates(docs).where(~F.col("kept")))
 
 
@@ -50,6 +59,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the mix takes, and how often: the columns of `docs`, copies (1 or more) and taken (words, repeats counted)."""
+    docs = _once(docs)
     plan = stage_table(mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies", "taken"), "mix")
     return docs.drop("copies", "taken").join(plan, "doc_id")
 

@@ -40,5 +40,11 @@ def test_sources_meet_their_targets(spark):
     assert {tuple(r) for r in found} == {tuple(r) for r in mix_sources(docs.repartition(5)).collect()}
 
 
+def test_repeated_rows_are_one_document(spark):
+    rows = [(i, f"s{i % 2}", "word " * (i % 9 + 1)) for i in range(60)]
+    once, twice = (spark.createDataFrame(r, "doc_id long, source string, text string") for r in (rows, rows + rows[::2] * 2))
+    assert sorted(map(tuple, mix_sources(twice).collect())) == sorted(map(tuple, mix_sources(once).collect()))
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, source string, text string")).collect() == []

@@ -27,8 +27,8 @@ TOP_N_SALTS = 16
 
 
 def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column],
-                       rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
-    """Add `rank_col`: the exact 1-based row number of each row within its group."""
+                       rank_col: str = "rank", partitions: int | None = None, rank_type: str = "int") -> DataFrame:
+    """Add `rank_col`: the exact 1-based row number of each row within its group. Groups of over two billion rows need a long."""
     spark = df.sparkSession
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = [F.col(g) for g in group_cols]
@@ -40,7 +40,7 @@ def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Seq
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", *group_cols, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (local.join(offsets, ["_part", *group_cols])
-            .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int"))
+            .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast(rank_type))
             .drop("_part", "_local", "_offset"))
 
 

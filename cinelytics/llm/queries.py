@@ -6,10 +6,12 @@ The tables are `documents` (doc_id, text, lang, source), `labels` (doc_id, quali
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelytics.llm import decontamination, disclosure, exact_dedup, language, mixing, ngram_join, quality, repeats, secrets, toxicity
+from cinelytics.llm import bpe, decontamination, disclosure, exact_dedup, language, mixing, ngram_join, quality, repeats, secrets, toxicity
 from cinelytics.llm.split import held_out
 from cinelytics.session import stage_table
 from cinelytics.sources.tables import table_path
@@ -101,3 +103,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count, disclosure.PATTERNS),
                         F.sha2(_listed(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias("base_sha256"),
                         _listed("spans").alias("spans"))
+
+
+def code_tokens(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """The tokens of each document and the text they stand for: a count and digests.
+
+    The tokenizer is `byte_bpe_50k.json` in the folder named by TOKENIZER_DIR if no file is given.
+    """
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    coded = bpe.decode_tokens(bpe.encode_texts(_table(spark, data_dir, "documents"), path), path)
+    return coded.select("doc_id", F.floor(F.octet_length("tokens") / 4).alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
+                        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

@@ -9,6 +9,7 @@ rater's candidates), these helpers give the same answer with bounded tasks:
   and adds the number of rows of the same group in earlier partitions. The
   range-partitioned rows are written out first, so the partition each row sits
   in is fixed data, identical in both uses and after any task retry.
+* `totals_before` does the same for sums: what a group's rows before each row add up to.
 * `top_n_per_group` keeps the n best rows per (group, salt) first, then per
   group; the second step sees at most salts x n rows per group.
 """
@@ -44,6 +45,23 @@ def rank_within_groups(df: DataFrame, group_cols: Sequence[str], order_cols: Seq
             .drop("_part", "_local", "_offset"))
 
 
+def totals_before(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], sums: dict[str, str],
+                  partitions: int | None = None) -> DataFrame:
+    """Add sums over the rows of the same group that come before each row, 0 for the first.
+
+    `sums` names each new column and the column it adds up; `order_cols` must tell the rows of a group apart.
+    """
+    p = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = stage_table(df.repartitionByRange(p, *group_cols, *order_cols).withColumn("_part", F.spark_partition_id()), "running-totals")
+    before = lambda by, order: Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    sum_before = lambda column, window: F.coalesce(F.sum(column).over(window), F.lit(0))
+    parts = ranged.groupBy("_part", *group_cols).agg(*[F.sum(column).alias(f"_{name}") for name, column in sums.items()])
+    earlier = parts.select("_part", *group_cols, *[sum_before(f"_{name}", before(group_cols, ["_part"])).alias(f"_{name}") for name in sums])
+    local = ranged.withColumns({name: sum_before(column, before(["_part", *group_cols], order_cols)) for name, column in sums.items()})
+    return (local.join(earlier, ["_part", *group_cols])
+            .withColumns({name: F.col(name) + F.col(f"_{name}") for name in sums}).drop("_part", *[f"_{name}" for name in sums]))
+
+
 def top_n_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column], n: int,
                     salt_col: str, rank_col: str = "rank", salts: int = TOP_N_SALTS) -> DataFrame:
     """Keep the n first rows of each group in `order_cols` order, numbered 1..n."""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinelytics.operators import activity, quality, rankings, recommend, search, taste
+from cinelytics.operators import activity, feed, quality, rankings, recommend, search, taste, timeline
 from cinelytics.operators.clustering import DEFAULT_K, DEFAULT_SEED, assign_clusters, fit_kmeans
 from cinelytics.operators.features import indexed_features
 from cinelytics.operators.films import ratings_by_film, resolve_duplicate_movies
@@ -115,6 +115,24 @@ def merge_rating_batches(spark: SparkSession, batches: list[DataFrame], log_path
     return log.fold()
 
 
+def apply_activity_feed(ratings: DataFrame, events: DataFrame, out_path: str) -> DataFrame:
+    """Bring the current ratings up to date from nightly files; return what each file changed.
+
+    Stores the ratings after the last file under `ratings`, and the events that could not be used under `quarantine`.
+    """
+    out = out_path.rstrip("/")
+    feed.ratings_after_feed(ratings, events).write.mode("errorifexists").parquet(f"{out}/ratings")
+    feed.rejected_events(events).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return feed.feed_changes(ratings, events)
+
+
+def rating_quantiles_per_year(ratings: DataFrame, out_path: str) -> DataFrame:
+    """Store a summary of each movie's ratings per year; return the quantiles of each, and of all years from the stored ones."""
+    timeline.yearly_summaries(ratings).write.mode("errorifexists").parquet(out_path)
+    years = ratings.sparkSession.read.parquet(out_path)
+    return timeline.quantiles(years.unionByName(timeline.combined_years(years)))
+
+
 def decade_of_rating(first: int = 1980, last: int = 2030) -> F.Column:
     """Batch id of a rating: its decade of rating time (UTC), times before
     `first` in batch 0 and from `last` on in the last batch."""

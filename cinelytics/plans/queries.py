@@ -11,12 +11,13 @@ import calendar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelytics.operators import (activity, catalog, cleaning, clustering, features, prediction,
-                                  preferences, profiles, quality, rankings, recommend, search, taste)
+from cinelytics.operators import (activity, catalog, cleaning, clustering, features, links, prediction, preferences,
+                                  profiles, quality, rankings, recommend, related, search, sequences, taste, timeline)
 from cinelytics.plans import jobs, questions
 from cinelytics.session import run_dir
 from cinelytics.sources.files import write_json_lines
 from cinelytics.sources.tables import Tables
+from cinelytics.streaming import activity as activity_streams
 from cinelytics.streaming import ratings as streams
 
 TOP_N = 10
@@ -27,6 +28,7 @@ SEARCH_YEAR = 1995
 SEARCH_GENRES = ("Comedy", "Sci-Fi")
 WATCHED_USERS = (1, 1000, 1001)
 NEIGHBOUR_USER = 1
+LINKED_USER = 1000
 SUMMARY_DDL = "movieId bigint, title string, genres string, avg_rating double, nb_users bigint"
 
 
@@ -379,6 +381,48 @@ def answer_own_questions(spark: SparkSession, data_dir: str, user: int = 1001, k
     return questions.answer_questions(Tables(spark, data_dir), user, keyword, year, genres, n, factor)
 
 
+def related_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten movies whose audience overlaps most with each catalogue movie's."""
+    t = Tables(spark, data_dir)
+    return related.related_movies(t.movies, t.ratings, t.tags)
+
+
+def recommend_by_links(spark: SparkSession, data_dir: str, user: int = LINKED_USER) -> DataFrame:
+    """Unseen movies by how closely users, movies and tags link them to user 1000."""
+    t = Tables(spark, data_dir)
+    return links.recommend_by_links(t.movies, t.ratings, t.tags, user)
+
+
+# --- ratings over time --------------------------------------------------------
+
+def ratings_at_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tag with the rating its user had given the movie by then."""
+    t = Tables(spark, data_dir)
+    return timeline.ratings_at_tagging(t.ratings, t.tags)
+
+
+def rating_quantiles_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each movie's ratings spread per year and overall, from stored yearly summaries."""
+    return jobs.rating_quantiles_per_year(Tables(spark, data_dir).ratings, run_dir(spark, "rating_summaries"))
+
+
+def rating_shift_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date at which each movie's mean rating shifted most."""
+    return timeline.rating_shift_dates(Tables(spark, data_dir).ratings)
+
+
+def frequent_genre_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre sequences that at least a tenth of users follow."""
+    t = Tables(spark, data_dir)
+    return sequences.frequent_genre_sequences(t.ratings, t.movies)
+
+
+def apply_activity_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the nightly files to the current ratings; return what each one changed."""
+    t = Tables(spark, data_dir)
+    return jobs.apply_activity_feed(t.ratings, t.activity_feed, run_dir(spark, "activity_feed"))
+
+
 # --- dashboard -------------------------------------------------------------
 
 def sink_result_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,3 +492,19 @@ def stream_rating_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     ratings = streams.event_stream(spark, streams.table_stream_path(data_dir, "ratings"), "ratings")
     streams.rating_upserts_stream(ratings, f"{out}/current", f"{out}/checkpoint")
     return jobs.CurrentRatingsLog(spark, f"{out}/current").fold()
+
+
+def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group each user's streaming ratings into spells of activity."""
+    out = run_dir(spark, "stream_rating_sessions")
+    ratings = streams.event_stream(spark, streams.table_stream_path(data_dir, "ratings"), "ratings")
+    activity_streams.rating_sessions_stream(ratings, f"{out}/sessions", f"{out}/checkpoint")
+    return activity_streams.read_rating_sessions(spark, f"{out}/sessions")
+
+
+def stream_tags_after_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match streaming tags to the same user's ratings of the movie within the day before."""
+    out = run_dir(spark, "stream_tags_after_rating")
+    feed = streams.event_stream(spark, streams.table_stream_path(data_dir, "activity_feed"), "activity_feed")
+    activity_streams.tags_after_rating_stream(feed, f"{out}/matches", f"{out}/checkpoint")
+    return activity_streams.read_tags_after_rating(spark, f"{out}/matches")

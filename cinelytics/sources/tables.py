@@ -23,6 +23,8 @@ SCHEMAS: dict[str, tuple[tuple[str, str], ...]] = {
     "watch_groups": (("group_id", "bigint"), ("userId", "bigint")),
     "user_pairs": (("pair_id", "bigint"), ("user1", "bigint"), ("user2", "bigint")),
     "title_searches": (("search_id", "bigint"), ("keyword", "string"), ("searched_at", "bigint")),
+    "activity_feed": (("event_id", "bigint"), ("batch_id", "bigint"), ("delivered_at", "bigint"), ("action", "string"), ("userId", "bigint"),
+                      ("movieId", "bigint"), ("rating", "float"), ("tag", "string"), ("timestamp", "bigint")),
 }
 
 
@@ -87,3 +89,7 @@ class Tables:
     @property
     def title_searches(self) -> DataFrame:
         return self.read("title_searches")
+
+    @property
+    def activity_feed(self) -> DataFrame:
+        return self.read("activity_feed")

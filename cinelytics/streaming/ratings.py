@@ -52,14 +52,16 @@ def event_stream(spark: SparkSession, path: str, table: str,
     return typed(reader.parquet(path), table)
 
 
-def _run(writer, available_now: bool):
+def run_stream(writer, available_now: bool):
+    """Start a stream; with `available_now`, wait until it has read what is there."""
     q = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         q.awaitTermination()
     return q
 
 
-def _append_changes(path: str):
+def append_changes(path: str):
+    """Append each micro-batch with its id to the change table at `path`."""
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(int(batch_id)))
          .write.mode("append").parquet(path))
@@ -81,8 +83,8 @@ def movie_rating_stats_stream(ratings: DataFrame, out_path: str, checkpoint: str
              .agg(F.count(F.lit(1)).alias("n_ratings"),
                   F.sum(F.col("rating").cast("double")).alias("rating_sum")))
     writer = (stats.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_append_changes(out_path)))
-    return _run(writer, available_now)
+              .foreachBatch(append_changes(out_path)))
+    return run_stream(writer, available_now)
 
 
 def read_movie_rating_stats(spark: SparkSession, out_path: str) -> DataFrame:
@@ -102,8 +104,8 @@ def watchers_per_movie_stream(ratings: DataFrame, tags: DataFrame, out_path: str
     """Maintain movieId -> nb_users (distinct raters or taggers) from two streams."""
     counts = _watched_stream(ratings, tags).groupBy("movieId").agg(F.count(F.lit(1)).alias("nb_users"))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_append_changes(out_path)))
-    return _run(writer, available_now)
+              .foreachBatch(append_changes(out_path)))
+    return run_stream(writer, available_now)
 
 
 def read_watchers_per_movie(spark: SparkSession, out_path: str) -> DataFrame:
@@ -128,8 +130,8 @@ def user_genre_counts_stream(ratings: DataFrame, tags: DataFrame, movies: DataFr
     counts = (_with_genres(_watched_stream(ratings, tags), movies)
               .groupBy("userId", "genre").agg(F.count(F.lit(1)).alias("count")))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_append_changes(out_path)))
-    return _run(writer, available_now)
+              .foreachBatch(append_changes(out_path)))
+    return run_stream(writer, available_now)
 
 
 def read_user_genre_counts(spark: SparkSession, out_path: str) -> DataFrame:
@@ -151,8 +153,8 @@ def genre_count_deltas_stream(ratings: DataFrame, movies: DataFrame, before: tup
               .agg(F.count_if(F.col("span") == "before").alias("count_before"),
                    F.count_if(F.col("span") == "after").alias("count_after")))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_append_changes(out_path)))
-    return _run(writer, available_now)
+              .foreachBatch(append_changes(out_path)))
+    return run_stream(writer, available_now)
 
 
 def read_genre_count_deltas(spark: SparkSession, out_path: str) -> DataFrame:
@@ -178,7 +180,7 @@ def quarantine_stream(ratings: DataFrame, out_path: str, checkpoint: str, availa
                              F.coalesce(rejection_reason(), F.lit(VALID_OUTCOME)).alias("outcome"))
     writer = (checked.writeStream.format("parquet").outputMode("append").partitionBy("outcome")
               .option("path", out_path).option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)
 
 
 def read_stream_cleaned(spark: SparkSession, out_path: str) -> DataFrame:
@@ -198,4 +200,4 @@ def rating_upserts_stream(ratings: DataFrame, log_path: str, checkpoint: str, av
     log = CurrentRatingsLog(spark, log_path)
     writer = (ratings.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda batch, batch_id: log.merge(batch, batch_id)))
-    return _run(writer, available_now)
+    return run_stream(writer, available_now)

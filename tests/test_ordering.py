@@ -59,7 +59,7 @@ def _brute_force(assignments, rated, n):
 
 
 def test_recommend_for_all_users_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(recommend, "RANK_BLOCK", 2)
+    monkeypatch.setattr(recommend, "HOT_RANKS", 2)  # later ranks take the way of ranks that few users want
     rnd = random.Random(3)
     movies = [(m, f"Film {m} ({1950 + m})", rnd.choice(["Drama", "Comedy|Drama", "Horror"])) for m in range(40)]
     ratings = []

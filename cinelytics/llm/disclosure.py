@@ -1,11 +1,13 @@
 """Finds personal data, and the terms that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern. They are the
-protected entities. A term that keeps appearing next to one entity, and seldom without it, reveals it
+protected entities. A term that keeps appearing near one entity, and seldom without it, reveals it
 even where the entity itself was removed. How strongly it does so is estimated from the whole corpus:
 
-* strength: the share of the term's documents in which the entity is next to it, P(entity | term);
-* information: how much likelier the term makes the entity than it is in any document, in bits.
+* strength: the share of the term's texts in which the entity is near it, P(entity | term);
+* information: how much likelier the term makes the entity than it is in any text, in bits.
+
+Copies of a text count once in all of these numbers.
 
 Terms above both thresholds are marked wherever they occur, to be generalised with the rest.
 """
@@ -33,10 +35,14 @@ IP_PART = "^0*+(?:[0-9]{0,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 KINDS = [*PATTERNS, "term"]
 
-CONTEXT_CHARS = 40
+# Characters on each side of an entity in which terms are near it: a sentence or two.
+CONTEXT_CHARS = 200
 MIN_CONTEXTS = 3
 MIN_STRENGTH = 0.5
-MIN_BITS = 5.0
+# A term at least doubles the chance of its entity. More would rule out entities that many texts have.
+MIN_BITS = 1.0
+# Relative error of the estimated numbers of texts.
+ERROR = 0.02
 # Terms are broadcast up to this many rows, and shuffled beyond it.
 BROADCAST_ROWS = 500_000
 
@@ -94,46 +100,50 @@ def in_order(spans: Column) -> Column:
 
 
 def revealing_terms(docs: DataFrame, entities: DataFrame) -> DataFrame:
-    """Terms that give an entity away, with the documents that hold them: doc_id, term.
+    """Terms that give an entity away, with the texts that hold them: text_id, term.
 
-    `docs` has doc_id and text; `entities` has doc_id, value and context, one row per occurrence.
+    `docs` has text_id and text; `entities` has text_id, value and context, one row per occurrence.
     """
-    near = entities.select("doc_id", "value", F.xxhash64("context").alias("context"), F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("context"), F.lit(r"(?<!\p{L})\p{L}{3,}+(?!$)"), F.lit(0)))).alias("term"))
-    # Copies of one text are one context, so that copying alone makes no term telling.
-    pairs = stage_table(near.groupBy("value", "term").agg(F.approx_count_distinct("context", 0.02).alias("contexts"),
-                                                          F.approx_count_distinct("doc_id", 0.02).alias("together"))
-                        .where(F.col("contexts") >= MIN_CONTEXTS), "term-entity-pairs")
+    texts = lambda name: F.approx_count_distinct("text_id", ERROR).alias(name)
+    near = stage_table(entities.select("text_id", "value", F.xxhash64("context").alias("context"), F.explode(F.array_distinct(
+        F.regexp_extract_all(F.lower("context"), F.lit(r"(?<!\p{L})\p{L}{3,}+(?!$)"), F.lit(0)))).alias("term")), "near-terms")
+    pairs = near.groupBy("value", "term").agg(F.approx_count_distinct("context", ERROR).alias("contexts"), texts("together")).where(F.col("contexts") >= MIN_CONTEXTS)
+    # A term has at least the texts in which it is near any entity. That alone rules out common words, before their texts are looked up.
+    around = near.groupBy("term").agg(texts("around"))
+    pairs = stage_table(pairs.join(around, "term").where(F.col("together") >= F.col("around") * (MIN_STRENGTH - 4 * ERROR)), "term-entity-pairs")
     terms = stage_table(pairs.select("term").distinct(), "terms")
     few = terms.count() <= BROADCAST_ROWS
-    words = docs.select("doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("term"))
+    words = docs.select("text_id", F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("term"))
     holders = stage_table(words.join(F.broadcast(terms) if few else terms, "term"), "term-holders")
-    entity_docs = entities.groupBy("value").agg(F.approx_count_distinct("doc_id", 0.02).alias("entity_docs"))
-    strength = F.col("together") / F.col("term_docs")
-    telling = (pairs.join(holders.groupBy("term").agg(F.count(F.lit(1)).alias("term_docs")), "term").join(entity_docs, "value")
-               .where((strength >= MIN_STRENGTH) & (F.log2(strength * docs.count() / F.col("entity_docs")) >= MIN_BITS)))
+    entity_texts = entities.groupBy("value").agg(texts("entity_texts"))
+    all_texts = docs.agg(texts("n")).first().n
+    strength = F.col("together") / F.col("term_texts")
+    telling = (pairs.join(holders.groupBy("term").agg(texts("term_texts")), "term").join(entity_texts, "value")
+               .where((strength >= MIN_STRENGTH) & (F.log2(strength * all_texts / F.col("entity_texts")) >= MIN_BITS)))
     return holders.join(telling.select("term").distinct(), "term")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Places of personal data, and of terms that give it away, in each text of `docs` (doc_id, text).
 
-    Returns one row per document: doc_id and spans, an array of start, kind, end and value in the order of
-    starts; starts and ends count characters. `generalise` replaces them in a text. A null text counts as
+    Returns one row per row of `docs`, repeated ones too: doc_id and spans, an array of start, kind, end and value in the
+    order of starts; starts and ends count characters. `generalise` replaces them in a text. A null text counts as
     empty. An empty table gives no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+             .withColumn("text_id", F.xxhash64("text")))
     around = lambda s: F.concat(F.substring(F.col("text"), F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)).cast("int") + 1,
                                             F.least(s["start"], F.lit(CONTEXT_CHARS)).cast("int")), F.lit(" | "),
                                 F.substring(F.col("text"), s["end"].cast("int") + 1, F.lit(CONTEXT_CHARS)))
-    found = stage_table(texts.select("doc_id", let(personal_spans(F.col("text")), lambda spans: F.struct(
-        spans.alias("spans"), F.transform(spans, around).alias("contexts"))).alias("found")).select("doc_id", "found.*"), "personal-data")
-    entities = found.select("doc_id", F.inline(F.arrays_zip(F.col("spans.value").alias("value"), F.col("contexts").alias("context"))))
-    terms = (revealing_terms(texts, entities).groupBy("doc_id").agg(F.array_sort(F.collect_set("term")).alias("terms")))
+    found = stage_table(texts.select("doc_id", "text_id", let(personal_spans(F.col("text")), lambda spans: F.struct(
+        spans.alias("spans"), F.transform(spans, around).alias("contexts"))).alias("found")).select("doc_id", "text_id", "found.*"), "personal-data")
+    entities = found.select("text_id", F.inline(F.arrays_zip(F.col("spans.value").alias("value"), F.col("contexts").alias("context"))))
+    terms = revealing_terms(texts, entities).groupBy("text_id").agg(F.array_sort(F.collect_set("term")).alias("terms"))
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
-    marked = stage_table(texts.hint("shuffle_merge").join(terms, "doc_id").select("doc_id", matches(F.col("text"), pattern, "term").alias("more")), "marked-terms")
+    marked = (texts.hint("shuffle_merge").join(terms, "text_id").select("text_id", matches(F.col("text"), pattern, "term").alias("more"))
+              .groupBy("text_id").agg(F.first("more").alias("more")))
     spans = in_order(F.concat("spans", F.coalesce("more", F.array().cast(_SPAN))))
-    return found.select("doc_id", "spans").join(marked, "doc_id", "left").select("doc_id", spans.alias("spans"))
+    return found.select("doc_id", "text_id", "spans").join(stage_table(marked, "marked-terms"), "text_id", "left").select("doc_id", spans.alias("spans"))
 
 
 def generalise(text: Column, spans: Column) -> Column:

@@ -54,5 +54,22 @@ def test_terms_that_reveal_an_entity(spark):
     assert "[term] writes from [email]" in rows[3].clean and not rows[30].spans
 
 
+def terms_of(spark, texts):
+    docs = spark.createDataFrame([(i, t) for i, t in texts], "doc_id long, text string")
+    rows = find_personal_data(docs).collect()
+    assert len(rows) == len(texts)
+    return {s.value.lower() for r in rows for s in r.spans if s.kind == "term"}
+
+
+def test_copies_hot_entities_and_distance(spark):
+    # A made-up team name that stands a sentence away from an address which a third of all texts have.
+    filler = lambda i, n: " ".join(f"{chr(97 + i % 26)}{chr(97 + j)}{chr(97 + i // 26 % 26)}word" for j in range(n))
+    texts = [(i, f"Quibbleforth {filler(i, 14)} team@mail.example" if i % 3 == 0 else f"the {filler(i, 20)}") for i in range(600)]
+    assert "quibbleforth" in terms_of(spark, texts)
+    lone = (900, "Quibbleforth alone")
+    copies = [(1000 + i, lone[1]) for i in range(400)]  # one text, however often it comes
+    assert "quibbleforth" in terms_of(spark, [*texts, lone, *copies, texts[0], texts[0]])
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).collect() == []

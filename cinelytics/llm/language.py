@@ -8,7 +8,6 @@ One or two wrong bits do not change the choice. If two codewords are almost as n
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,8 @@ FIT_ROWS = 20_000
 FIT_TASKS = 16
 UNKNOWN = "und"
 AMBIGUOUS_BELOW = 0.6
-_LETTER = re.compile(r"[^\W\d_]")
+# Bytes of text that are looked up at once.
+STEP_BYTES = 1 << 19
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
 
@@ -89,6 +89,13 @@ def fit(labelled: DataFrame, rows: int = FIT_ROWS) -> Model:
     return Model(languages, codes, weights.astype(np.float32), importance / max(importance.sum(), 1e-9) * 2)
 
 
+def _sums(weights: np.ndarray, codes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """The summed weights of each document's trigrams. A long text is added up in steps of bounded size."""
+    if len(begins) > 1:
+        return np.add.reduceat(weights[codes], begins, axis=0)
+    return sum(weights[codes[a:a + STEP_BYTES]].sum(axis=0, keepdims=True, dtype=np.float64) for a in range(0, len(codes), STEP_BYTES))
+
+
 def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
     """The language of each text of `docs` (doc_id, text).
 
@@ -100,14 +107,14 @@ def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch.column(1), 1 << 19):
+            for chunk in chunks(batch.column(1), STEP_BYTES):
                 texts = batch.column(1).slice(chunk.first, chunk.rows)
-                known = np.array([_LETTER.search(t.as_py() or "") is not None for t in texts], bool)
+                known = np.array([any(map(str.isalpha, t.as_py() or "")) for t in texts], bool)
                 best, score = np.full(chunk.rows, len(names) - 1), np.zeros(chunk.rows)
                 if model.languages:
                     codes, begins = trigrams(chunk)
                     # Spaces between documents stand in two trigrams that belong to no text.
-                    sums = np.add.reduceat(model.weights[codes], begins, axis=0) if model.codes.shape[1] else np.zeros((chunk.rows, 0))
+                    sums = _sums(model.weights, codes, begins) if model.codes.shape[1] else np.zeros((chunk.rows, 0))
                     sizes = np.diff(np.append(begins, len(codes)))[:, None]
                     found, sure = model.decode(sums / np.sqrt(sizes))
                     best[known], score[known] = found[known], sure[known]

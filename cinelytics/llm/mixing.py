@@ -117,7 +117,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, tota
 
     Rows with the same doc_id count as one document, with the largest source and size among them.
     Returns one row per document: doc_id, size (words), source_size, target (words to take of its
-    source), copies and taken (copies times size). A null source is a source of its own. Documents
+    source), taken (words, repeats counted) and copies. A null source is a source of its own. Documents
     without words have size 0 and are taken as often as the whole part of their source's repeat
     rate. An empty table gives no rows.
     """
@@ -132,4 +132,4 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, tota
                            .select("source_key", F.col("doc_id").alias("id"), F.col("size").cast("double").alias("size"), "mass"))
     copies = (F.col("whole") + F.coalesce("extra", F.lit(0))).cast("long")
     return (planned.join(extra.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-            .select("doc_id", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies")))

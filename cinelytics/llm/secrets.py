@@ -34,8 +34,10 @@ _TEXT = re.compile(r"[\t\n\r\x20-\x7e\x80-\U0010ffff]+")
 # No credential is shorter than this, open or encoded, and all are ASCII.
 _READABLE = re.compile(rb"[\t\n\r\x20-\x7e]{12,}")
 _PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00")
-# Compressed data that unpacks to more than this is counted as unread: no text holds that much.
+# A text's compressed data is unpacked up to this many bytes in all. Runs beyond it are counted as unread.
 MAX_UNPACKED = 64 << 20
+# Compressed bytes that are read at once, so that what only looks compressed costs little.
+PACKED_STEP = 1 << 14
 
 Place = Callable[[int, int], tuple[int, int]]
 
@@ -82,30 +84,44 @@ def _resolve_escapes(text: str, escapes: re.Pattern) -> tuple[str, Place] | None
     return "".join(parts), back
 
 
-def _unpack(data: bytes) -> tuple[bytes | None, int]:
-    """Decompressed data and the number of bytes it was packed in; the data itself if it isn't compressed; None if it unpacks to too much."""
-    for magic, open_ in ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"\x78", zlib.decompressobj), (b"BZh", bz2.BZ2Decompressor),
-                         (b"\xfd7zXZ", lzma.LZMADecompressor)):
-        if data.startswith(magic):
-            unpacker = open_()
-            try:
-                out = unpacker.decompress(data, MAX_UNPACKED + 1)
-            except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
-                continue
-            size = len(data) - len(unpacker.unused_data)
-            return (None if len(out) > MAX_UNPACKED else _unpack(out)[0] if out != data else data), size
-    return data, len(data)
+class Budget:
+    """The bytes that a text's compressed data may still unpack to, and how many runs were left unread."""
 
+    def __init__(self) -> None:
+        self.left, self.unread = MAX_UNPACKED, 0
 
-def _decode_run(run: str) -> tuple[list[tuple[str, int, int]], int]:
-    """Texts in a base64 run with their starts and ends in it, and the number of those too long to unpack.
+
+def _unpack(data: memoryview, budget: Budget) -> tuple[bytes, int]:
+    """What `data` begins with, unpacked, and the number of bytes it was packed in. Nothing, if it isn't compressed or unpacks to too much."""
+    for magic, open_ in ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"\x78", zlib.decompressobj), (b"BZh", bz2.BZ2Decompressor),
+                         (b"\xfd7zXZ", lzma.LZMADecompressor)):
+        if data[:len(magic)] != magic:
+            continue
+        unpacker, parts, at = open_(), [], 0
+        try:
+            while at < len(data) and not unpacker.eof:
+                step = data[at:at + PACKED_STEP]
+                parts.append(unpacker.decompress(step, budget.left + 1))
+                at += len(step)
+                if len(parts[-1]) > budget.left:
+                    budget.unread += 1
+                    return b"", at
+                budget.left -= len(parts[-1])
+        except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
+            continue
+        return b"".join(parts), at - len(unpacker.unused_data)
+    return b"", 0
+
+
+def _decode_run(run: str, budget: Budget) -> list[tuple[str, int, int]]:
+    """Texts in a base64 run with their starts and ends in it.
 
     What is encoded may begin and end anywhere in the run, as in a path or behind a prefix. Four
     characters hold three bytes, so reading from each of the first four finds it wherever it begins.
     """
     core = _SPACES.sub("", run).rstrip("=").translate({45: 43, 95: 47})
     places = range(len(run)) if len(core) == len(run.rstrip("=")) else [i for i, c in enumerate(run) if not c.isspace()]
-    found, unread = [], 0
+    found = []
     for skip in range(4):
         part = core[skip:len(core) - ((len(core) - skip) % 4 == 1)]
         data = binascii.a2b_base64(part + "=" * (-len(part) % 4))
@@ -115,14 +131,20 @@ def _decode_run(run: str) -> tuple[list[tuple[str, int, int]], int]:
             last = places[skip + (b * 4 + 2) // 3 - 1] + 1
             found.append((text, places[skip + a * 4 // 3], len(run) if b == len(data) else last))
 
-        at = 0
-        while m := _PACKED.search(data, at):
-            packed = data[m.start():]
-            out, size = _unpack(packed)
-            at = m.start() + (1 if out is packed else max(size, 1))
-            unread += out is None
-            if out is not None and out is not packed and _READABLE.search(out):
-                add(out.decode("utf-8", "replace"), m.start(), at)
+        # Compressed data can hold more of it, at any depth: each piece that was unpacked is searched in its turn.
+        pieces: list[tuple[bytes, tuple[int, int] | None]] = [(data, None)]
+        known: set[bytes] = set()
+        while pieces:
+            piece, place = pieces.pop()
+            at = 0
+            while m := _PACKED.search(piece, at):
+                out, size = _unpack(memoryview(piece)[m.start():], budget)
+                at = m.start() + max(size, 1)
+                if out and out not in known:
+                    known.add(out)
+                    pieces.append((out, place or (m.start(), at)))
+            if place and _READABLE.search(piece):
+                add(piece.decode("utf-8", "replace"), *place)
         try:
             text = data.decode()
         except UnicodeDecodeError:
@@ -132,20 +154,18 @@ def _decode_run(run: str) -> tuple[list[tuple[str, int, int]], int]:
         else:
             for m in _READABLE.finditer(data):
                 add(m[0].decode(), *m.span())
-    return found, unread
+    return found
 
 
-def _unwrap(layer: str) -> tuple[list[tuple[str, Place]], int]:
-    """The layers right below one, with the ways back to its places, and the number of runs too long to unpack."""
-    inner, unread = [], 0
+def _unwrap(layer: str, budget: Budget) -> list[tuple[str, Place]]:
+    """The layers right below one, with the ways back to its places."""
+    inner = []
     for mark, escapes in zip("%\\", _ESCAPES):
         if mark in layer and (resolved := _resolve_escapes(layer, escapes)):
             inner.append(resolved)
     for m in _BASE64.finditer(layer):
-        texts, n = _decode_run(m[0])
-        inner += [(new, lambda a, b, whole=(m.start() + start, m.start() + end): whole) for new, start, end in texts]
-        unread += n
-    return inner, unread
+        inner += [(new, lambda a, b, whole=(m.start() + start, m.start() + end): whole) for new, start, end in _decode_run(m[0], budget)]
+    return inner
 
 
 def find(text: str) -> tuple[list[tuple[int, int, str, int]], int]:
@@ -154,12 +174,10 @@ def find(text: str) -> tuple[list[tuple[int, int, str, int]], int]:
     Layer 0 is the text itself; places found again in deeper layers are listed once.
     """
     above: dict[str, list[tuple[str, Place]]] = {text: []}
-    todo, unread = [text], 0
+    todo, budget = [text], Budget()
     while todo:
         layer = todo.pop()
-        inner, n = _unwrap(layer)
-        unread += n
-        for new, back in inner:
+        for new, back in _unwrap(layer, budget):
             if new not in above:
                 above[new] = []
                 todo.append(new)
@@ -176,7 +194,7 @@ def find(text: str) -> tuple[list[tuple[int, int, str, int]], int]:
                     start, end = back(key[0], key[2])
                     higher.append((upper, (start, key[1], end)))
         rising, depth = higher, depth + 1
-    return [(*key, depth) for key, depth in sorted(found[text].items())], unread
+    return [(*key, depth) for key, depth in sorted(found[text].items())], budget.unread
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -184,7 +202,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Returns one row per document: doc_id, secrets (an array of kind, start, end and layer, in the order of
     starts; starts and ends count characters, and layer is 0 for what lies open) and n_unread, the
-    number of compressed runs that unpack to more than `MAX_UNPACKED` bytes. A null text counts as empty.
+    number of compressed runs left unread after `MAX_UNPACKED` unpacked bytes. A null text counts as empty.
     An empty table gives no rows.
     """
     item = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("layer", pa.int32())])

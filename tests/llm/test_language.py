@@ -17,7 +17,7 @@ def test_held_out_accuracy(spark, sf001):
 
 
 def test_odd_texts(spark):
-    rows = [(1, None, "en"), (2, "", "en"), (3, "12 %% 34", "de"), (4, "the thing there", "en"), (5, "der die das", "de"), (6, "the " * 50_000, None)]
+    rows = [(1, None, "en"), (2, "", "en"), (3, "12 %% 34 ½ ²", "de"), (4, "the thing there", "en"), (5, "der die das", "de"), (6, "the " * 50_000, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").selectExpr("*", "1 AS score")
     found = {r.doc_id: r for r in identify_languages(docs, fit(docs)).collect()}
     assert [found[i].lang_pred for i in range(1, 7)] == ["und", "und", "und", "en", "de", "en"]

@@ -5,6 +5,11 @@ release year, rating and the 19 vocabulary genre flags. The per-movie part
 (year and flags) is computed once per catalogue movie and joined to the
 de-duplicated ratings, instead of flagging every rating row.
 
+A row's features depend only on its movie and rating. Scaling, indexing and
+clustering therefore work on points: one row per distinct movie and rating, with
+the number of feature rows it stands for as `weight`. They grow with the catalogue,
+not with the ratings; `for_each_rating` hands their results to the rating rows.
+
 Scaling and indexing are MLlib estimators: each fit is one distributed
 aggregate whose result (21 minima and maxima; at most 20 distinct values per
 feature) is bounded by the number of features, not by the data.
@@ -37,11 +42,20 @@ def movie_features(movies: DataFrame) -> DataFrame:
             .where(F.col("f_year").isNotNull()))
 
 
+def distinct_ratings(ratings: DataFrame) -> DataFrame:
+    """userId, movieId, rating of the clean ratings, each combination once."""
+    return clean_ratings(ratings).select(*KEY_COLUMNS).distinct()
+
+
+def _with_features(rated: DataFrame, movies: DataFrame) -> DataFrame:
+    """The columns of `rated` (movieId, rating, ...), then the 21 FLOAT features."""
+    return (rated.join(movie_features(movies), "movieId")
+            .select(*rated.columns, "f_year", F.col("rating").alias("f_rating"), *FLAG_COLUMNS))
+
+
 def rating_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """userId, movieId, rating, then the 21 FLOAT features."""
-    distinct_ratings = clean_ratings(ratings).select(*KEY_COLUMNS).distinct()
-    return (distinct_ratings.join(movie_features(movies), "movieId")
-            .select(*KEY_COLUMNS, "f_year", F.col("rating").alias("f_rating"), *FLAG_COLUMNS))
+    return _with_features(distinct_ratings(ratings), movies)
 
 
 RATING_FEATURES_SQL = q.with_(q.CATALOGUE, q.GENRE_CATALOGUE, q.CLEAN_RATINGS) + f"""
@@ -53,8 +67,12 @@ FROM clean_ratings r JOIN genre_catalogue m ON r.movieId = m.movieId
 WHERE {q.YEAR.replace('title', 'm.title')} IS NOT NULL"""
 
 
+def _without(df: DataFrame, *dropped: str) -> list[str]:
+    return [c for c in df.columns if c not in dropped]
+
+
 def assemble_features(features: DataFrame) -> DataFrame:
-    """userId, movieId, rating, features: the 21 features as an ordered DOUBLE array.
+    """The other columns, then features: the 21 features as an ordered DOUBLE array.
 
     Rows with a null or NaN feature are skipped.
     """
@@ -62,7 +80,7 @@ def assemble_features(features: DataFrame) -> DataFrame:
     for c in FEATURE_COLUMNS:
         complete = complete & F.col(c).isNotNull() & ~F.isnan(c)
     arr = F.array(*[F.col(c).cast("double") for c in FEATURE_COLUMNS])
-    return features.where(complete).select(*KEY_COLUMNS, arr.alias("features"))
+    return features.where(complete).select(*_without(features, *FEATURE_COLUMNS), arr.alias("features"))
 
 
 _FEATURES = "WITH rf AS (" + RATING_FEATURES_SQL + ")"
@@ -88,34 +106,52 @@ INDEX_CATEGORICAL_SQL = (
 
 
 def minmax_scale(assembled: DataFrame, input_col: str = "features") -> DataFrame:
-    """userId, movieId, rating, scaled: each position rescaled to [0, 1] over all rows.
+    """The other columns, then scaled: each position rescaled to [0, 1] over all rows.
 
     A constant position becomes 0.5. The range is divided by itself, so that the ends are exactly 0 and 1.
     """
     positions = [F.col(input_col)[j] for j in range(len(FEATURE_COLUMNS))]
     bounds = assembled.agg(F.array(*map(F.min, positions)), F.array(*map(F.max, positions))).first()
     scaled = [F.lit(0.5) if low == high else (x - F.lit(low)) / F.lit(high - low) for x, low, high in zip(positions, *bounds)]
-    return assembled.select(*KEY_COLUMNS, F.array(*scaled).alias("scaled"))
+    return assembled.select(*_without(assembled, input_col), F.array(*scaled).alias("scaled"))
 
 
 def index_categorical(scaled: DataFrame, input_col: str = "scaled",
                       max_categories: int = MAX_CATEGORIES) -> DataFrame:
-    """userId, movieId, rating, indexed: positions with at most `max_categories`
+    """The other columns, then indexed: positions with at most `max_categories`
     distinct values replaced by their 0-based rank among those values."""
-    vec = scaled.select(*KEY_COLUMNS, array_to_vector(input_col).alias("_v"))
+    others = _without(scaled, input_col)
+    vec = scaled.select(*others, array_to_vector(input_col).alias("_v"))
     model = VectorIndexer(inputCol="_v", outputCol="_i", maxCategories=max_categories).fit(vec)
-    return model.transform(vec).select(*KEY_COLUMNS, vector_to_array("_i").alias("indexed"))
+    return model.transform(vec).select(*others, vector_to_array("_i").alias("indexed"))
 
 
-def checkpointed_assembly(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Assembled features, written once to the shared checkpoint folder.
+def feature_points(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """movieId, rating, weight, features: one row per distinct movie and rating.
 
-    The scaler fit, the indexer fit and the final transform each read the
-    assembled rows; the checkpoint computes the de-duplication and join once.
+    Written once to the shared checkpoint folder, as the fits of the scaler and
+    the indexer and the final transform each read it.
     """
-    return stage_table(assemble_features(rating_features(ratings, movies)), "assembled_features")
+    rated = distinct_ratings(ratings).groupBy("movieId", "rating").agg(F.count(F.lit(1)).alias("weight"))
+    return stage_table(assemble_features(_with_features(rated, movies)), "feature_points")
+
+
+def indexed_points(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """movieId, rating, weight, indexed: the whole feature pipeline (features, assemble, scale, index)."""
+    return index_categorical(minmax_scale(feature_points(ratings, movies)))
+
+
+def for_each_rating(points: DataFrame, ratings: DataFrame) -> DataFrame:
+    """userId, movieId, rating, then what `points` holds for that movie and rating (all but its weight)."""
+    return (distinct_ratings(ratings).join(points, ["movieId", "rating"])
+            .select(*KEY_COLUMNS, *_without(points, "movieId", "rating", "weight")))
+
+
+def scaled_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """userId, movieId, rating, scaled: the features of every rating row, rescaled."""
+    return for_each_rating(minmax_scale(feature_points(ratings, movies)), ratings)
 
 
 def indexed_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The whole feature pipeline: features, assemble, scale, index."""
-    return index_categorical(minmax_scale(checkpointed_assembly(ratings, movies)))
+    """userId, movieId, rating, indexed: the features of every rating row, rescaled and indexed."""
+    return for_each_rating(indexed_points(ratings, movies), ratings)

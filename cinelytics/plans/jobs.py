@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from cinelytics.operators import activity, feed, quality, rankings, recommend, search, taste, timeline
 from cinelytics.operators.clustering import DEFAULT_K, DEFAULT_SEED, assign_clusters, fit_kmeans
-from cinelytics.operators.features import indexed_features
+from cinelytics.operators.features import for_each_rating, indexed_points
 from cinelytics.operators.films import ratings_by_film, resolve_duplicate_movies
 from cinelytics.functions.text import title_matches
 from cinelytics.session import stage_table
@@ -29,16 +29,16 @@ from cinelytics.sources.tables import Tables, ddl
 
 def cluster_rating_behaviour(ratings: DataFrame, movies: DataFrame, out_path: str,
                              k: int = DEFAULT_K, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Features, scaling, indexing, k-means; stores userId, movieId, rating, prediction."""
-    spark = ratings.sparkSession
-    indexed = indexed_features(ratings, movies)
-    indexed_path = f"{out_path.rstrip('/')}/indexed_features"
-    indexed.write.mode("errorifexists").parquet(indexed_path)
-    stored = spark.read.parquet(indexed_path)
-    model = fit_kmeans(stored, k=k, seed=seed)
-    target = f"{out_path.rstrip('/')}/assignments"
-    assign_clusters(model, stored).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    """Features, scaling, indexing, k-means; stores userId, movieId, rating, prediction.
+
+    All but the last step work on the distinct movies and ratings, which are stored as `indexed_points`.
+    """
+    spark, out = ratings.sparkSession, out_path.rstrip("/")
+    indexed_points(ratings, movies).write.mode("errorifexists").parquet(f"{out}/indexed_points")
+    points = spark.read.parquet(f"{out}/indexed_points")
+    labels = assign_clusters(fit_kmeans(points, k=k, seed=seed), points)
+    for_each_rating(labels, ratings).write.mode("errorifexists").parquet(f"{out}/assignments")
+    return spark.read.parquet(f"{out}/assignments")
 
 
 def store_recommendations(assignments: DataFrame, ratings: DataFrame, movies: DataFrame,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinelytics.operators import (activity, catalog, cleaning, clustering, features, links, prediction, preferences,
                                   profiles, quality, rankings, recommend, related, search, sequences, taste, timeline)
 from cinelytics.plans import jobs, questions
-from cinelytics.session import run_dir
+from cinelytics.session import run_dir, stage_table
 from cinelytics.sources.files import write_json_lines
 from cinelytics.sources.tables import Tables
 from cinelytics.streaming import activity as activity_streams
@@ -304,7 +304,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assembled features scaled to [0, 1] per position."""
     t = Tables(spark, data_dir)
-    return features.minmax_scale(features.checkpointed_assembly(t.ratings, t.movies))
+    return features.scaled_features(t.ratings, t.movies)
 
 
 def index_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,35 +313,32 @@ def index_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.indexed_features(t.ratings, t.movies)
 
 
-def _stored_indexed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Indexed features written once, so fits iterate over files, not lineage."""
-    path = f"{run_dir(spark, name)}/indexed_features"
-    index_categorical(spark, data_dir).write.parquet(path)
-    return spark.read.parquet(path)
+def _points(t: Tables) -> DataFrame:
+    """Indexed features per movie and rating, written once, so fits iterate over files, not lineage."""
+    return stage_table(features.indexed_points(t.ratings, t.movies), "indexed_points")
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster sizes of a seeded k-means fit (k 11) to the indexed features."""
-    indexed = _stored_indexed(spark, data_dir, "kmeans_fit")
-    model = clustering.fit_kmeans(indexed)
-    return clustering.cluster_sizes(model, indexed)
+    points = _points(Tables(spark, data_dir))
+    return clustering.cluster_sizes(clustering.fit_kmeans(points), points)
 
 
 def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 11 fitted centres, one row per cluster and feature."""
-    model = clustering.fit_kmeans(_stored_indexed(spark, data_dir, "cluster_centers"))
-    return clustering.cluster_centers(spark, model)
+    return clustering.cluster_centers(spark, clustering.fit_kmeans(_points(Tables(spark, data_dir))))
 
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each indexed feature row labelled with its nearest fitted centre."""
-    indexed = _stored_indexed(spark, data_dir, "assign_clusters")
-    return clustering.assign_clusters(clustering.fit_kmeans(indexed), indexed)
+    t = Tables(spark, data_dir)
+    points = _points(t)
+    return features.for_each_rating(clustering.assign_clusters(clustering.fit_kmeans(points), points), t.ratings)
 
 
 def silhouette_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silhouette of a seeded fit for every k from 2 to 19."""
-    return clustering.silhouette_k_sweep(_stored_indexed(spark, data_dir, "silhouette_k_sweep"))
+    return clustering.silhouette_k_sweep(_points(Tables(spark, data_dir)))
 
 
 def cluster_rating_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,3 +137,21 @@ def test_clustering_job_labels_every_feature_row_reproducibly(spark, sf0001, scr
     assert {r.prediction for r in first.select("prediction").distinct().collect()} <= set(range(5))
     same = first.join(second.withColumnRenamed("prediction", "p2"), keys)
     assert same.where("prediction <> p2").count() == 0
+
+
+def test_points_stand_for_all_rating_rows(spark, sf0001, scratch, pipeline):
+    """Scaled, indexed and clustered through distinct movies and ratings, every row gets what it gets on its own."""
+    from cinelytics.plans import jobs
+
+    t = Tables(spark, sf0001)
+    _, scaled, indexed = pipeline
+    assert np.array_equal(_matrix(features.scaled_features(t.ratings, t.movies), "scaled"), _matrix(scaled, "scaled"))
+    assert np.array_equal(_matrix(features.indexed_features(t.ratings, t.movies), "indexed"), _matrix(indexed, "indexed"))
+    points = features.indexed_points(t.ratings, t.movies).cache()
+    assert points.agg(F.sum("weight")).first()[0] == indexed.count() > points.count()
+    from_rows, from_points = clustering.fit_kmeans(indexed, k=4), clustering.fit_kmeans(points, k=4)
+    assert np.allclose(from_rows.clusterCenters(), from_points.clusterCenters())
+    sizes = [sorted(map(tuple, clustering.cluster_sizes(m, df).collect())) for m, df in ((from_rows, indexed), (from_points, points))]
+    assert sizes[0] == sizes[1]
+    jobs.cluster_rating_behaviour(t.ratings, t.movies, f"{scratch}/job", k=4)
+    assert spark.read.parquet(f"{scratch}/job/indexed_points").count() == points.count()

@@ -3,12 +3,23 @@
 import random
 import re
 
+from cinelytics.llm import decontamination
 from cinelytics.llm.decontamination import contained_items, without_items
 
 
-def shingles(text):
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+def words_of(text):
+    return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+
+def runs(words, n):
+    return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)}
+
+
+def containment(doc, item):
+    """The part of an item's runs of five words, or of all its words if they are fewer, that a document has."""
+    words = words_of(item)
+    own = runs(words, min(5, len(words)))
+    return len(own & runs(words_of(doc), min(5, len(words)))) / len(own)
 
 
 def made_up_tables():
@@ -33,7 +44,7 @@ def test_matches_all_pairs(spark):
     rows, items = made_up_tables()
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS item_id", "2 AS hash").repartition(4)
     table = spark.createDataFrame(items, "item_id long, text string").selectExpr("*", "3 AS doc_id")
-    expected = {(d, i): len(shingles(t) & shingles(u)) / len(shingles(u)) for d, t in rows for i, u in items if i is not None and shingles(u)}
+    expected = {(d, i): containment(t, u) for d, t in rows for i, u in items if i is not None and words_of(u)}
     expected = {k: v for k, v in expected.items() if v >= 0.8}
     found = {(r.doc_id, r.item_id): r.containment for r in contained_items(docs, table).collect()}
     assert found == expected
@@ -47,3 +58,23 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     assert contained_items(none, items).collect() == [] == contained_items(docs, items).collect()
     assert without_items(docs, items).count() == 1
+
+
+def test_short_items_inside_long_documents(spark):
+    docs = spark.createDataFrame([(1, "so it was " * 2000 + "The Blue door\nstood open"), (2, "the blue, door"), (3, "blue door"), (4, "the blue door")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, "the blue door"), (2, "Open"), (3, "door stood open wide")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.containment) for r in contained_items(docs, items).collect()} == {(1, 1, 1.0), (4, 1, 1.0), (1, 2, 1.0)}
+
+
+def test_a_shared_phrase_brings_up_no_items(spark, monkeypatch):
+    """Made-up items that all begin with one instruction, and documents that hold nothing but that of them."""
+    phrase = "choose the best of the four answers below "
+    items = [(i, phrase + " ".join(f"w{i}x{k}" for k in range(12 if i % 2 else 300))) for i in range(100)]
+    docs = [(i, f"page {i} says " + phrase + f"and ends {i}") for i in range(50)] + [(99, "see " + items[7][1]), (98, items[8][1])]
+    stored = {}
+    stage = decontamination.stage_table
+    monkeypatch.setattr(decontamination, "stage_table", lambda df, name: stored.setdefault(name, stage(df, name)))
+    found = contained_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(99, 7), (98, 8)}
+    assert stored["possible-items"].count() == 2

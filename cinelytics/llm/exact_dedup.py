@@ -4,7 +4,7 @@ Each map task puts the 64-bit fingerprints of its texts into counting quotient f
 bits of a fingerprint, its quotient, say where it belongs, and only the rest, its remainder, is
 stored, in sorted order and with a count. Filters of the same slice of the fingerprint range merge
 without loss by merging their sorted remainders and adding counts. Fingerprints that were seen more
-than once lead to the texts that may be equal, which are then compared over all their bytes.
+than once lead to the texts that may be equal, which are then compared byte by byte.
 """
 
 from __future__ import annotations
@@ -18,11 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelytics.llm.words import ascii_lower
 from cinelytics.operators.skew import join_by_key
 from cinelytics.session import stage_table
 
 # Fingerprints of one slice of the range that one merge task holds, on average.
 SLICE_ROWS = 500_000
+# Texts of one fingerprint that a task compares, on average.
+COMPARED_ROWS = 1000
 
 
 def build_filter(fingerprints: np.ndarray, counts: np.ndarray, slice_bits: int) -> tuple[bytes, bytes, bytes]:
@@ -94,34 +97,60 @@ def repeated_fingerprints(fingerprints: DataFrame, rows: int) -> DataFrame:
             .groupBy("slice").applyInPandas(merge, "fingerprint long, n long"))
 
 
-def hash_texts(docs: DataFrame) -> DataFrame:
-    """doc_id, and of its text with A-Z in lower case the SHA-256 digest and a 64-bit fingerprint."""
+def hash_texts(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
+    """doc_id and text as they are, and of the text with A-Z in lower case the SHA-256 digest and a fingerprint of so many bits."""
+    mask = np.uint64(2**64 - 2**(64 - fingerprint_bits))
+
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # bytes.lower() changes A-Z only.
-            digests = [hashlib.sha256((t.as_py() or b"").lower()).digest() for t in batch.column(1).cast(pa.large_binary())]
-            prints = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 4)[:, 0]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints), pa.array(digests, pa.binary())],
-                                             ["doc_id", "fingerprint", "digest"])
+            digests = [hashlib.sha256(t.as_py().lower()).digest() for t in batch.column(1).cast(pa.large_binary())]
+            prints = (np.frombuffer(b"".join(digests), "<u8").reshape(-1, 4)[:, 0] & mask).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(prints), pa.array(digests, pa.binary())],
+                                             ["doc_id", "text", "fingerprint", "digest"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
+        digest, "doc_id long, text string, fingerprint long, digest binary")
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(digest, "doc_id long, fingerprint long, digest binary")
 
+def match_texts(suspects: DataFrame) -> DataFrame:
+    """Find the equal texts among `suspects` (doc_id, digest, fingerprint, n, text), where n rows share a fingerprint.
 
-def exact_duplicates(docs: DataFrame) -> DataFrame:
+    Every text is compared with the one of the largest doc_id that has its fingerprint, byte by byte. Those that differ from it
+    go on to the next round, among themselves. Returns each row's doc_id and digest, with that largest doc_id as keep_id.
+    Texts of a frequent fingerprint are compared in many tasks, each with a copy of the one text.
+    """
+    matched = None
+    slots = F.ceil(F.col("n") / COMPARED_ROWS).cast("int")
+    while True:
+        heads = (suspects.groupBy("fingerprint").agg(F.max("doc_id").alias("keep_id"), F.max_by("text", "doc_id").alias("head"), F.max(slots).alias("slots"))
+                 .select("fingerprint", "keep_id", "head", F.explode(F.sequence(F.lit(0), F.col("slots") - 1)).alias("slot")))
+        compared = stage_table(suspects.withColumn("slot", F.pmod(F.xxhash64("doc_id", "digest"), slots).cast("int")).join(heads, ["fingerprint", "slot"])
+                               .withColumn("equal", F.col("text") == F.col("head"))
+                               .select("doc_id", "digest", "fingerprint", "n", "keep_id", "equal", F.when(~F.col("equal"), F.col("text")).alias("text")), "compared-texts")
+        equal = compared.where("equal").select("doc_id", "digest", "keep_id")
+        matched = equal if matched is None else matched.unionByName(equal)
+        suspects = compared.where("NOT equal").select("doc_id", "digest", "fingerprint", "n", "text")
+        if suspects.isEmpty():
+            return matched
+
+
+def exact_duplicates(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
     """Group the documents of `docs` (doc_id, text) whose texts differ at most in the case of A-Z.
 
     Returns one row per document: doc_id, keep_id (the largest doc_id of its group, which stays),
     group_size, kept and text_sha256 (of the text with A-Z in lower case). A null text counts as
-    empty, and empty texts are equal to each other. An empty table gives no rows.
+    empty, and empty texts are equal to each other. A row that comes twice counts twice, and each of its rows is
+    returned. An empty table gives no rows. Shorter fingerprints give the same result in more rounds.
     """
-    hashed = stage_table(hash_texts(docs), "text-hashes")
+    texts = hash_texts(docs, fingerprint_bits)
+    hashed = stage_table(texts.drop("text"), "text-hashes")
     repeated = stage_table(repeated_fingerprints(hashed.select("fingerprint"), hashed.count()), "repeated-fingerprints")
-    # The digest covers every byte, so texts that only share a fingerprint part here.
-    suspects = join_by_key(hashed, repeated, ["fingerprint"], "n")
-    groups = (suspects.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-              .where(F.col("group_size") > 1))
-    groups = stage_table(groups, "equal-texts")
-    keep = F.coalesce("keep_id", "doc_id")
-    return (join_by_key(hashed, groups, ["digest"], "group_size", "left")
-            .select("doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-                    (keep == F.col("doc_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256")))
+    suspects = stage_table(join_by_key(texts, repeated, ["fingerprint"], "n").withColumn("text", ascii_lower(F.col("text"))), "suspected-texts")
+    matched = match_texts(suspects)
+    groups = stage_table(matched.groupBy("digest", "keep_id").agg(F.count(F.lit(1)).alias("group_size")), "equal-texts")
+    single = (join_by_key(hashed, repeated, ["fingerprint"], "n", "left").where("n IS NULL")
+              .select("doc_id", "digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")))
+    return (join_by_key(matched, groups, ["digest", "keep_id"], "group_size").select(*single.columns).unionByName(single)
+            .select("doc_id", "keep_id", "group_size", (F.col("keep_id") == F.col("doc_id")).alias("kept"),
+                    F.lower(F.hex("digest")).alias("text_sha256")))

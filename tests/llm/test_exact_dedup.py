@@ -23,6 +23,20 @@ def test_matches_dictionary(spark):
     assert {tuple(r) for r in exact_dedup.exact_duplicates(docs).collect()} == brute_force(rows)
 
 
+def test_texts_with_one_fingerprint(spark, monkeypatch):
+    # With 8 fingerprints, different texts share them and must be told apart by their bytes.
+    monkeypatch.setattr(exact_dedup, "COMPARED_ROWS", 5)
+    rows = [(i, t) for i, t in enumerate([None, "", *(f"Text {i % 17}" for i in range(60)), *(f"text {i % 17}" for i in range(20))])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in exact_dedup.exact_duplicates(docs, fingerprint_bits=3).collect()} == brute_force(rows)
+
+
+def test_repeated_rows(spark):
+    docs = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, "A")], "doc_id long, text string")
+    found = sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.exact_duplicates(docs).collect())
+    assert found == [(1, 3, 3, False), (1, 3, 3, False), (2, 2, 1, True), (3, 3, 3, True)]
+
+
 def test_empty_table(spark):
     assert exact_dedup.exact_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 

@@ -97,20 +97,40 @@ def repeated_fingerprints(fingerprints: DataFrame, rows: int) -> DataFrame:
             .groupBy("slice").applyInPandas(merge, "fingerprint long, n long"))
 
 
-def hash_texts(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
-    """doc_id and text as they are, and of the text with A-Z in lower case the SHA-256 digest and a fingerprint of so many bits."""
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """doc_id, text (null as empty) and text_key, 16 bytes of the SHA-256 digest of the text as it is."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
+        "text_key", F.unhex(F.substring(F.sha2("text", 256), 1, 32)))
+
+
+def hash_texts(texts: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
+    """doc_id and text_key as they are, and of the text with A-Z in lower case the SHA-256 digest and a fingerprint of so many bits.
+
+    The texts themselves are not returned: a Python worker that writes as much as it reads can block on both sides.
+    """
     mask = np.uint64(2**64 - 2**(64 - fingerprint_bits))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # bytes.lower() changes A-Z only.
-            digests = [hashlib.sha256(t.as_py().lower()).digest() for t in batch.column(1).cast(pa.large_binary())]
+            digests = [hashlib.sha256(t.as_py().lower()).digest() for t in batch.column(2).cast(pa.large_binary())]
             prints = (np.frombuffer(b"".join(digests), "<u8").reshape(-1, 4)[:, 0] & mask).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(prints), pa.array(digests, pa.binary())],
-                                             ["doc_id", "text", "fingerprint", "digest"])
+                                             ["doc_id", "text_key", "fingerprint", "digest"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        digest, "doc_id long, text string, fingerprint long, digest binary")
+    return texts.select("doc_id", "text_key", "text").mapInArrow(digest, "doc_id long, text_key binary, fingerprint long, digest binary")
+
+
+def suspected_texts(texts: DataFrame, hashed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The rows of `texts` whose fingerprint is in `repeated`: doc_id, digest, fingerprint, n and text with A-Z in lower case.
+
+    The keys alone, which are small, pick the texts; only picked ones move.
+    """
+    keys = stage_table(join_by_key(hashed, repeated, ["fingerprint"], "n").groupBy("text_key").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.first("digest").alias("digest"), F.first("fingerprint").alias("fingerprint"), F.first("n").alias("n")),
+        "suspected-keys")
+    picked = stage_table(join_by_key(texts, keys.select("text_key", "n_rows"), ["text_key"], "n_rows").drop("n_rows"), "picked-texts")
+    return join_by_key(picked, keys, ["text_key"], "n_rows").select("doc_id", "digest", "fingerprint", "n", ascii_lower(F.col("text")).alias("text"))
 
 
 def match_texts(suspects: DataFrame) -> DataFrame:
@@ -143,13 +163,13 @@ def exact_duplicates(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
     empty, and empty texts are equal to each other. A row that comes twice counts twice, and each of its rows is
     returned. An empty table gives no rows. Shorter fingerprints give the same result in more rounds.
     """
-    texts = hash_texts(docs, fingerprint_bits)
-    hashed = stage_table(texts.drop("text"), "text-hashes")
+    texts = keyed_texts(docs)
+    hashed = stage_table(hash_texts(texts, fingerprint_bits), "text-hashes")
     repeated = stage_table(repeated_fingerprints(hashed.select("fingerprint"), hashed.count()), "repeated-fingerprints")
-    suspects = stage_table(join_by_key(texts, repeated, ["fingerprint"], "n").withColumn("text", ascii_lower(F.col("text"))), "suspected-texts")
+    suspects = stage_table(suspected_texts(texts, hashed, repeated), "suspected-texts")
     matched = match_texts(suspects)
     groups = stage_table(matched.groupBy("digest", "keep_id").agg(F.count(F.lit(1)).alias("group_size")), "equal-texts")
-    single = (join_by_key(hashed, repeated, ["fingerprint"], "n", "left").where("n IS NULL")
+    single = (join_by_key(hashed.drop("text_key"), repeated, ["fingerprint"], "n", "left").where("n IS NULL")
               .select("doc_id", "digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")))
     return (join_by_key(matched, groups, ["digest", "keep_id"], "group_size").select(*single.columns).unionByName(single)
             .select("doc_id", "keep_id", "group_size", (F.col("keep_id") == F.col("doc_id")).alias("kept"),

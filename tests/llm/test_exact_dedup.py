@@ -37,6 +37,13 @@ def test_repeated_rows(spark):
     assert found == [(1, 3, 3, False), (1, 3, 3, False), (2, 2, 1, True), (3, 3, 3, True)]
 
 
+def test_texts_stay_out_of_the_hashes(spark):
+    docs = spark.createDataFrame([(1, "long text " * 1000)], "doc_id long, text string")
+    hashes = exact_dedup.hash_texts(exact_dedup.keyed_texts(docs))
+    assert hashes.columns == ["doc_id", "text_key", "fingerprint", "digest"]
+    assert sum(len(v) for v in hashes.first() if isinstance(v, (bytes, bytearray))) == 48
+
+
 def test_empty_table(spark):
     assert exact_dedup.exact_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 

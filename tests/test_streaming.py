@@ -128,3 +128,11 @@ def test_genre_count_deltas_over_two_windows(spark, scratch):
         streams.genre_count_deltas_stream(stream, movies, (10, 20), (20, 30), f"{scratch}/out", f"{scratch}/checkpoint")
     found = {tuple(r) for r in streams.read_genre_count_deltas(spark, f"{scratch}/out").collect()}
     assert found == {(1, "War", 2, 2, 0), (1, "Drama", 0, 1, 1), (2, "Drama", 1, 0, -1)}
+
+
+def test_catalogue_is_not_broadcast(spark):
+    movies = spark.createDataFrame([(1, "A", "War|War"), (2, "B", "Drama")], ddl("movies"))
+    watched = spark.createDataFrame([(u, m) for u in range(20) for m in (1, 2, 3)], "userId long, movieId long")
+    found = streams._with_genres(watched, movies)
+    assert found.groupBy("genre").count().orderBy("genre").collect() == [("Drama", 20), ("War", 40)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

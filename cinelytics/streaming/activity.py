@@ -32,7 +32,7 @@ def rating_sessions_stream(ratings: DataFrame, out_path: str, checkpoint: str, a
         F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at"), F.count(F.lit(1)).alias("n_ratings"),
         F.size(F.collect_set("movieId")).cast("bigint").alias("n_movies")).drop("spell")
     writer = (sessions.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(append_changes(out_path)))
-    return run_stream(writer, available_now)
+    return run_stream(ratings.sparkSession, writer, available_now)
 
 
 def read_rating_sessions(spark: SparkSession, out_path: str) -> DataFrame:
@@ -61,7 +61,7 @@ def tags_after_rating_stream(feed: DataFrame, out_path: str, checkpoint: str, av
     matches = tagged.join(rated, follows).select("tag_event", "rating_event", "userId", "movieId", "tag", "rating",
                                                  (F.unix_seconds("tagged_at") - F.unix_seconds("rated_at")).alias("delay"))
     writer = matches.writeStream.format("parquet").outputMode("append").option("path", out_path).option("checkpointLocation", checkpoint)
-    return run_stream(writer, available_now)
+    return run_stream(feed.sparkSession, writer, available_now)
 
 
 def read_tags_after_rating(spark: SparkSession, out_path: str) -> DataFrame:

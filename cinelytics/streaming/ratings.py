@@ -3,8 +3,8 @@
 Sources are a table's Parquet files read as a file stream (new files are new
 events; `table_stream_path` names one table of a data folder). All jobs count late rows: no
 watermark drops anything, so the state of exact distinct counts holds every
-distinct (user, movie) pair, as an exact answer requires; use a RocksDB state
-store on a cluster. Every query has its own checkpoint folder, which records
+distinct (user, movie) pair, as an exact answer requires; it is kept on disk by
+RocksDB. Every query has its own checkpoint folder, which records
 source offsets, committed batches and operator state, so a stopped job resumes
 where it stopped.
 
@@ -52,9 +52,27 @@ def event_stream(spark: SparkSession, path: str, table: str,
     return typed(reader.parquet(path), table)
 
 
-def run_stream(writer, available_now: bool):
-    """Start a stream; with `available_now`, wait until it has read what is there."""
-    q = (writer.trigger(availableNow=True) if available_now else writer).start()
+# Exact counts keep every pair in the state, more than executors' heaps hold.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def run_stream(spark: SparkSession, writer, available_now: bool):
+    """Start a stream; with `available_now`, wait until it has read what is there.
+
+    Its state is kept on disk, unless the session or the stream's checkpoint names another state store.
+    """
+    unset = {k: v for k, v in STATE_ON_DISK.items() if spark.conf.get(k, None) is None}
+    for key, value in unset.items():
+        spark.conf.set(key, value)
+    try:
+        q = (writer.trigger(availableNow=True) if available_now else writer).start()
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
     if available_now:
         q.awaitTermination()
     return q
@@ -84,7 +102,7 @@ def movie_rating_stats_stream(ratings: DataFrame, out_path: str, checkpoint: str
                   F.sum(F.col("rating").cast("double")).alias("rating_sum")))
     writer = (stats.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(append_changes(out_path)))
-    return run_stream(writer, available_now)
+    return run_stream(ratings.sparkSession, writer, available_now)
 
 
 def read_movie_rating_stats(spark: SparkSession, out_path: str) -> DataFrame:
@@ -105,7 +123,7 @@ def watchers_per_movie_stream(ratings: DataFrame, tags: DataFrame, out_path: str
     counts = _watched_stream(ratings, tags).groupBy("movieId").agg(F.count(F.lit(1)).alias("nb_users"))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(append_changes(out_path)))
-    return run_stream(writer, available_now)
+    return run_stream(ratings.sparkSession, writer, available_now)
 
 
 def read_watchers_per_movie(spark: SparkSession, out_path: str) -> DataFrame:
@@ -132,7 +150,7 @@ def user_genre_counts_stream(ratings: DataFrame, tags: DataFrame, movies: DataFr
               .groupBy("userId", "genre").agg(F.count(F.lit(1)).alias("count")))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(append_changes(out_path)))
-    return run_stream(writer, available_now)
+    return run_stream(ratings.sparkSession, writer, available_now)
 
 
 def read_user_genre_counts(spark: SparkSession, out_path: str) -> DataFrame:
@@ -155,7 +173,7 @@ def genre_count_deltas_stream(ratings: DataFrame, movies: DataFrame, before: tup
                    F.count_if(F.col("span") == "after").alias("count_after")))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(append_changes(out_path)))
-    return run_stream(writer, available_now)
+    return run_stream(ratings.sparkSession, writer, available_now)
 
 
 def read_genre_count_deltas(spark: SparkSession, out_path: str) -> DataFrame:
@@ -181,7 +199,7 @@ def quarantine_stream(ratings: DataFrame, out_path: str, checkpoint: str, availa
                              F.coalesce(rejection_reason(), F.lit(VALID_OUTCOME)).alias("outcome"))
     writer = (checked.writeStream.format("parquet").outputMode("append").partitionBy("outcome")
               .option("path", out_path).option("checkpointLocation", checkpoint))
-    return run_stream(writer, available_now)
+    return run_stream(ratings.sparkSession, writer, available_now)
 
 
 def read_stream_cleaned(spark: SparkSession, out_path: str) -> DataFrame:
@@ -201,4 +219,4 @@ def rating_upserts_stream(ratings: DataFrame, log_path: str, checkpoint: str, av
     log = CurrentRatingsLog(spark, log_path)
     writer = (ratings.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda batch, batch_id: log.merge(batch, batch_id)))
-    return run_stream(writer, available_now)
+    return run_stream(ratings.sparkSession, writer, available_now)

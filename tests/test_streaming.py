@@ -136,3 +136,11 @@ def test_catalogue_is_not_broadcast(spark):
     found = streams._with_genres(watched, movies)
     assert found.groupBy("genre").count().orderBy("genre").collect() == [("Drama", 20), ("War", 40)]
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_state_is_kept_on_disk(spark, tables, scratch):
+    r, t = Feed(spark, tables.ratings, scratch, "ratings", 1), Feed(spark, tables.tags, scratch, "tags", 1)
+    r.send(1), t.send(1)
+    streams.watchers_per_movie_stream(r.stream(), t.stream(), f"{scratch}/out", f"{scratch}/ck")
+    assert glob.glob(f"{scratch}/ck/state/*/*/*.zip")  # snapshots of RocksDB
+    assert all(spark.conf.get(key, None) is None for key in streams.STATE_ON_DISK)

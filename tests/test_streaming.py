@@ -144,3 +144,11 @@ def test_state_is_kept_on_disk(spark, tables, scratch):
     streams.watchers_per_movie_stream(r.stream(), t.stream(), f"{scratch}/out", f"{scratch}/ck")
     assert glob.glob(f"{scratch}/ck/state/*/*/*.zip")  # snapshots of RocksDB
     assert all(spark.conf.get(key, None) is None for key in streams.STATE_ON_DISK)
+
+
+def test_genre_count_deltas_do_not_broadcast_the_catalogue(spark, tables, scratch):
+    feed = Feed(spark, tables.ratings, scratch, "ratings", 1)
+    feed.send(1)
+    query = streams.genre_count_deltas_stream(feed.stream(), tables.movies, (0, 2**40), (0, 2**40), f"{scratch}/out", f"{scratch}/ck")
+    plan = query._jsq.explainInternal(False)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

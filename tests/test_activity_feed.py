@@ -1,5 +1,6 @@
 """The activity feed applied file by file, lists tested on later ratings, and streams of activity stopped halfway."""
 
+import glob
 from collections import Counter
 
 import pytest
@@ -90,6 +91,12 @@ def test_a_gap_of_seven_days_ends_a_session(spark, scratch):
     assert sorted(map(tuple, activity.read_rating_sessions(spark, f"{scratch}/out").collect())) == [(1, 0, 604_799, 2, 2), (1, 1_209_599, 1_209_599, 1, 1)]
 
 
+def test_sessions_are_kept_on_disk(spark, scratch):
+    spark.createDataFrame([(1, 1, 3.0, 0)], ddl("ratings")).write.parquet(f"{scratch}/in")
+    activity.rating_sessions_stream(streams.event_stream(spark, f"{scratch}/in", "ratings"), f"{scratch}/out", f"{scratch}/state")
+    assert glob.glob(f"{scratch}/state/state/*/*/*.zip")  # snapshots of RocksDB
+
+
 @pytest.mark.parametrize("parts", [1, 4])
 def test_tags_after_rating(spark, odd, scratch, parts):
     feed = Tables(spark, odd).activity_feed

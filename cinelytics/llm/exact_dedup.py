@@ -26,6 +26,8 @@ from cinelytics.session import stage_table
 SLICE_ROWS = 500_000
 # Texts of one fingerprint that a task compares, on average.
 COMPARED_ROWS = 1000
+# Size of the filter that all tasks get to leave texts where they are: 8 MiB, however many texts there are.
+FILTER_BITS = 2**26
 
 
 def build_filter(fingerprints: np.ndarray, counts: np.ndarray, slice_bits: int) -> tuple[bytes, bytes, bytes]:
@@ -121,6 +123,19 @@ def hash_texts(texts: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
     return texts.select("doc_id", "text_key", "text").mapInArrow(digest, "doc_id long, text_key binary, fingerprint long, digest binary")
 
 
+def likely_texts(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of `texts` whose text_key is in `keys`, and a few others.
+
+    Each key sets one bit of a filter, which is small enough for every task. So no text moves to be looked up.
+    """
+    place = F.pmod(F.xxhash64("text_key"), F.lit(FILTER_BITS))
+    bucket, bit = F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit")
+    bits = stage_table(keys.select(bucket, bit).groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")), "text-filter")
+    byte = F.conv(F.hex(F.substring("bits", (F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (texts.select("*", bucket, bit).join(F.broadcast(bits), "bucket")
+            .where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select(*texts.columns))
+
+
 def suspected_texts(texts: DataFrame, hashed: DataFrame, repeated: DataFrame) -> DataFrame:
     """The rows of `texts` whose fingerprint is in `repeated`: doc_id, digest, fingerprint, n and text with A-Z in lower case.
 
@@ -129,7 +144,7 @@ def suspected_texts(texts: DataFrame, hashed: DataFrame, repeated: DataFrame) ->
     keys = stage_table(join_by_key(hashed, repeated, ["fingerprint"], "n").groupBy("text_key").agg(
         F.count(F.lit(1)).alias("n_rows"), F.first("digest").alias("digest"), F.first("fingerprint").alias("fingerprint"), F.first("n").alias("n")),
         "suspected-keys")
-    picked = stage_table(join_by_key(texts, keys.select("text_key", "n_rows"), ["text_key"], "n_rows").drop("n_rows"), "picked-texts")
+    picked = stage_table(likely_texts(texts, keys), "picked-texts")
     return join_by_key(picked, keys, ["text_key"], "n_rows").select("doc_id", "digest", "fingerprint", "n", ascii_lower(F.col("text")).alias("text"))
 
 

@@ -44,6 +44,27 @@ def test_texts_stay_out_of_the_hashes(spark):
     assert sum(len(v) for v in hashes.first() if isinstance(v, (bytes, bytearray))) == 48
 
 
+def test_only_likely_texts_move(spark):
+    texts = exact_dedup.keyed_texts(spark.range(2000).selectExpr("id AS doc_id", "concat('text ', id) AS text"))
+    likely = exact_dedup.likely_texts(texts, texts.where("doc_id % 100 = 7").select("text_key"))
+    found = {r.doc_id for r in likely.collect()}
+    assert found >= set(range(7, 2000, 100)) and len(found) < 25
+    assert "hashpartitioning" not in likely._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_are_picked_without_a_shuffle_of_all(spark):
+    # However large the table of keys, the texts of single documents stay in their tasks.
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        test_only_likely_texts_move(spark)
+        rows = [(i, f"Text {i % 90}") for i in range(100)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        assert {tuple(r) for r in exact_dedup.exact_duplicates(docs).collect()} == brute_force(rows)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_empty_table(spark):
     assert exact_dedup.exact_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 

@@ -19,24 +19,28 @@ USER_DAMPING = 5.0
 LOWEST, HIGHEST = 0.5, 5.0
 
 
-def _offsets(rows: DataFrame, key: str, rest: F.Column, damping: float, name: str) -> DataFrame:
-    return rows.groupBy(key).agg((F.sum(rest) / (F.count(F.lit(1)) + damping)).alias(name))
-
-
 def predict_latest_ratings(ratings: DataFrame) -> DataFrame:
     """userId, movieId, rating, prediction for the latest rating of every user who rated two movies or more.
 
     Only valid ratings count, and of a movie's ratings by one user the current one. The latest ratings are held
-    out: nothing is learnt from them.
+    out: nothing is learnt from them. They are subtracted from sums, which are exact as ratings are half steps, so
+    the ratings need not be shuffled to leave them out.
     """
     kept = stage_table(current_ratings(valid_ratings(ratings)), "kept_ratings")
+    rows, total = F.count(F.lit(1)), F.sum(F.col("rating").cast("double"))
     last = F.max(F.struct("timestamp", "movieId", "rating")).alias("last")
-    held_out = stage_table(kept.groupBy("userId").agg(last, F.count(F.lit(1)).alias("n")).where("n > 1")
-                           .select("userId", "last.movieId", "last.rating"), "held_out_ratings")
-    learning = kept.join(held_out, ["userId", "movieId"], "left_anti").select("userId", "movieId", F.col("rating").cast("double"))
-    mean = learning.agg(F.avg("rating")).first()[0] or 0.0
-    movies = stage_table(_offsets(learning, "movieId", F.col("rating") - mean, MOVIE_DAMPING, "of_movie"), "movie_offsets")
-    users = _offsets(learning.join(movies, "movieId"), "userId", F.col("rating") - mean - F.col("of_movie"), USER_DAMPING, "of_user")
-    guess = F.lit(mean) + F.coalesce("of_movie", F.lit(0.0)) + F.coalesce("of_user", F.lit(0.0))
-    return (held_out.join(movies, "movieId", "left").join(users, "userId", "left")
+    held_out = stage_table(kept.groupBy("userId").agg(last, rows.alias("n"), total.alias("total")).where("n > 1")
+                           .select("userId", "last.movieId", "last.rating", (F.col("n") - 1).alias("user_n"),
+                                   (F.col("total") - F.col("last.rating")).alias("user_total")), "held_out_ratings")
+    left_out = held_out.groupBy("movieId").agg(rows.alias("out_n"), total.alias("out_total"))
+    learnt = stage_table(kept.groupBy("movieId").agg(rows.alias("n"), total.alias("total")).join(left_out, "movieId", "left")
+                         .select("movieId", (F.col("n") - F.coalesce("out_n", F.lit(0))).alias("n"),
+                                 (F.col("total") - F.coalesce("out_total", F.lit(0.0))).alias("total")), "movie_totals")
+    mean = learnt.agg(F.try_divide(F.sum("total"), F.sum("n"))).first()[0] or 0.0
+    movies = learnt.select("movieId", ((F.col("total") - F.col("n") * mean) / (F.col("n") + MOVIE_DAMPING)).alias("of_movie"))
+    users = kept.select("userId", "movieId").join(movies, "movieId").groupBy("userId").agg(F.sum("of_movie").alias("of_movies"))
+    of_user = ((F.col("user_total") - F.col("user_n") * mean - (F.col("of_movies") - F.col("of_movie")))
+               / (F.col("user_n") + USER_DAMPING))
+    guess = F.lit(mean) + F.col("of_movie") + of_user
+    return (held_out.join(movies, "movieId").join(users, "userId")
             .select("userId", "movieId", "rating", F.least(F.greatest(guess, F.lit(LOWEST)), F.lit(HIGHEST)).alias("prediction")))

@@ -6,14 +6,17 @@ stopped. `cinelytics.streaming.ratings` has the helpers and says how results are
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelytics.operators.cleaning import clean_ratings
-from cinelytics.streaming.ratings import append_changes, run_stream
+from cinelytics.streaming.ratings import run_stream
 
-# A session window goes on at exactly its gap; rating times are whole seconds, and seven days end a session.
-SESSION_GAP = f"{7 * 86_400 - 1} seconds"
+SESSION_GAP_SECONDS = 7 * 86_400
+# Users share so many state entries, as one entry for each would cost more than its few ratings. Streams that have begun rely on it.
+STATE_ENTRIES = 1 << 18
 # Events that arrive later than this after they happened are not matched, so the state need not hold older ones.
 MOST_LATE_SECONDS = 30 * 86_400
 FOLLOWS_WITHIN_SECONDS = 86_400
@@ -21,26 +24,44 @@ FOLLOWS_WITHIN_SECONDS = 86_400
 TAGS_AFTER_RATING = "tag_event bigint, rating_event bigint, userId bigint, movieId bigint, tag string, rating float, delay bigint"
 
 
+def _sessions(histories: DataFrame) -> DataFrame:
+    """Sessions of the users in each row's `events` (userId, timestamp, movieId): userId, started_at, ended_at, n_ratings, n_movies."""
+    event = lambda i: F.get("events", i)
+    begins = lambda i: ((i == 0) | (event(i)["userId"] != event(i - 1)["userId"])
+                        | (event(i)["timestamp"] - event(i - 1)["timestamp"] >= SESSION_GAP_SECONDS))
+    ordered = histories.select(F.sort_array("events").alias("events"))
+    cut = ordered.select("events", F.filter(F.sequence(F.lit(0), F.size("events") - 1), begins).alias("starts"))
+    spells = F.transform("starts", lambda start, k: F.slice("events", start + 1, F.coalesce(F.get("starts", k + 1), F.size("events")) - start))
+    first, last = F.get("spell", F.lit(0)), F.element_at("spell", -1)
+    return cut.select(F.explode(spells).alias("spell")).select(
+        first["userId"].alias("userId"), first["timestamp"].alias("started_at"), last["timestamp"].alias("ended_at"),
+        F.size("spell").cast("bigint").alias("n_ratings"), F.size(F.array_distinct("spell.movieId")).cast("bigint").alias("n_movies"))
+
+
 def rating_sessions_stream(ratings: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
     """Maintain each user's spells of ratings less than seven days apart, from a rating stream.
 
-    However late a row comes, it lengthens its session or joins two, so all sessions stay in the state. Each
-    micro-batch stores them all under its id: run it with few large batches, such as one a night.
+    However late a row comes, it lengthens its session or joins two, so the state holds all ratings. Each
+    micro-batch stores all sessions under its id: run it with few large batches, such as one a night.
     """
-    spell = F.session_window(F.timestamp_seconds("timestamp"), SESSION_GAP)
-    sessions = clean_ratings(ratings).groupBy("userId", spell.alias("spell")).agg(
-        F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at"), F.count(F.lit(1)).alias("n_ratings"),
-        F.size(F.collect_set("movieId")).cast("bigint").alias("n_movies")).drop("spell")
-    writer = (sessions.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(append_changes(out_path)))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (_sessions(batch).withColumns({"batch_id": F.lit(int(batch_id)), "attempt": F.lit(uuid.uuid4().hex)})
+         .write.mode("append").parquet(out_path))
+
+    histories = (clean_ratings(ratings).groupBy(F.pmod(F.xxhash64("userId"), F.lit(STATE_ENTRIES)).alias("entry"))
+                 .agg(F.collect_list(F.struct("userId", "timestamp", "movieId")).alias("events")))
+    writer = histories.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     return run_stream(ratings.sparkSession, writer, available_now)
 
 
 def read_rating_sessions(spark: SparkSession, out_path: str) -> DataFrame:
     """The sessions after the last micro-batch: userId, started_at, ended_at, n_ratings, n_movies."""
     stored = spark.read.parquet(out_path)
-    last = stored.agg(F.max("batch_id")).first()[0]
-    # A batch that was stored again after a failure has each of its rows twice.
-    return stored.where(F.col("batch_id") == F.lit(last)).drop("batch_id").distinct()
+    # A batch that was stored again after a failure is there twice, and the first time perhaps in part.
+    last = stored.groupBy("batch_id", "attempt").count().orderBy(F.desc("batch_id"), F.desc("count")).first()
+    if last is None:
+        return stored.drop("batch_id", "attempt")
+    return stored.where((F.col("batch_id") == last.batch_id) & (F.col("attempt") == last.attempt)).drop("batch_id", "attempt")
 
 
 def tags_after_rating_stream(feed: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):

@@ -97,6 +97,13 @@ def test_sessions_are_kept_on_disk(spark, scratch):
     assert glob.glob(f"{scratch}/state/state/*/*/*.zip")  # snapshots of RocksDB
 
 
+def test_sessions_share_state_entries(spark, scratch):
+    spark.createDataFrame([(1, 1, 3.0, 700_000 * i) for i in range(5)], ddl("ratings")).write.parquet(f"{scratch}/in")
+    activity.rating_sessions_stream(streams.event_stream(spark, f"{scratch}/in", "ratings"), f"{scratch}/out", f"{scratch}/state")
+    assert activity.read_rating_sessions(spark, f"{scratch}/out").count() == 5
+    assert spark.read.format("statestore").load(f"{scratch}/state").count() == 1
+
+
 @pytest.mark.parametrize("parts", [1, 4])
 def test_tags_after_rating(spark, odd, scratch, parts):
     feed = Tables(spark, odd).activity_feed

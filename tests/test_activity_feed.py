@@ -104,6 +104,12 @@ def test_sessions_share_state_entries(spark, scratch):
     assert spark.read.format("statestore").load(f"{scratch}/state").count() == 1
 
 
+def test_partly_stored_sessions_are_not_read(spark, scratch):
+    stored = [(3, 0, 0, 1, 1, 6, "a"), (1, 0, 0, 1, 1, 7, "b"), (1, 0, 0, 1, 1, 7, "c"), (2, 5, 9, 2, 1, 7, "c")]
+    spark.createDataFrame(stored, "userId long, started_at long, ended_at long, n_ratings long, n_movies long, batch_id int, attempt string").write.parquet(f"{scratch}/out")
+    assert sorted(map(tuple, activity.read_rating_sessions(spark, f"{scratch}/out").collect())) == [(1, 0, 0, 1, 1), (2, 5, 9, 2, 1)]
+
+
 @pytest.mark.parametrize("parts", [1, 4])
 def test_tags_after_rating(spark, odd, scratch, parts):
     feed = Tables(spark, odd).activity_feed
